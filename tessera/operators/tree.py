@@ -9,9 +9,10 @@ meets that node's split. The node table is model-sized, so it is broadcast
 when its row count is under a checked bound. Every row starts at the root, so
 the join key is extremely skewed; a broadcast join is unaffected by that.
 Beyond the bound the plan falls back to a shuffle join, where adaptive
-execution's skew-join handling splits the hot root partition. Depth and
-reachability are found the same way, by walking the node table level by
-level in Spark.
+execution's skew-join handling splits the hot root partition. Describing a
+tree (depth, reachable nodes, rules) reads the size-checked node table once
+and walks it breadth first on the driver, as one would read any model's
+parameters.
 """
 
 from __future__ import annotations
@@ -38,40 +39,69 @@ def _maybe_broadcast(nodes: DataFrame) -> DataFrame:
     return F.broadcast(nodes) if n <= BROADCAST_NODE_LIMIT else nodes
 
 
-def reachable_nodes(nodes: DataFrame, group: str = "model_name") -> DataFrame:
-    """Nodes reachable from node 1 with their depth (edges from the root)."""
-    nodes = distinct_nodes(nodes, group).cache()
-    small = _maybe_broadcast(nodes)
-    frontier = nodes.where(F.col("node_id") == F.lit(1)).withColumn("depth", F.lit(0))
-    levels = [frontier]
-    depth = 0
-    while True:
-        depth += 1
-        children = (frontier.select(group, F.explode(F.array("left_id", "right_id")).alias("node_id"))
-                    .where(F.col("node_id").isNotNull()).distinct())
-        nxt = small.join(children, [group, "node_id"], "left_semi").withColumn("depth", F.lit(depth))
-        nxt = nxt.cache()
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
+def collect_model_nodes(nodes: DataFrame, group: str = "model_name") -> dict:
+    """{model: {node_id: row}} of a node table, after checking that it is model-sized."""
+    table = distinct_nodes(nodes, group)
+    n = table.count()
+    if n > BROADCAST_NODE_LIMIT:
+        raise ValueError(f"node table holds {n} nodes, more than {BROADCAST_NODE_LIMIT}")
+    out: dict = {}
+    for r in table.collect():
+        out.setdefault(r[group], {})[r["node_id"]] = r
+    return out
+
+
+def node_depths(model: dict) -> dict:
+    """{node_id: depth} for the nodes reachable from node 1 (breadth first, least depth)."""
+    depths = {}
+    if 1 not in model:
+        return depths
+    frontier = [1]
+    depths[1] = 0
+    while frontier:
+        nxt = []
+        for node_id in frontier:
+            row = model[node_id]
+            for child in (row["left_id"], row["right_id"]):
+                if child is not None and child in model and child not in depths:
+                    depths[child] = depths[node_id] + 1
+                    nxt.append(child)
         frontier = nxt
-        if depth > 10_000:
-            raise ValueError("node table has a cycle")
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    # a node reachable along two paths keeps its least depth
-    return out.groupBy(group, "node_id").agg(
-        F.min("depth").alias("depth"), *[F.first(c).alias(c) for c in NODE_COLUMNS if c != "node_id"])
+    return depths
+
+
+def reachable_nodes(nodes: DataFrame, group: str = "model_name") -> DataFrame:
+    """Nodes reachable from node 1 with their depth (edges from the root).
+
+    A node table describes a model, so it is small and bounded; its size is
+    checked, it is read once, and each tree is walked breadth first.
+    """
+    spark = nodes.sparkSession
+    rows = []
+    for name, model in sorted(collect_model_nodes(nodes, group).items()):
+        for node_id, depth in node_depths(model).items():
+            r = model[node_id]
+            rows.append((name, int(node_id), int(depth), r["feature_index"], r["threshold"], r["left_id"],
+                         r["right_id"], r["prediction"]))
+    schema = (f"{group} string, node_id bigint, depth int, feature_index int, threshold double, "
+              "left_id bigint, right_id bigint, prediction double")
+    return spark.createDataFrame(rows, schema)
 
 
 def tree_summary(nodes: DataFrame, group: str = "model_name") -> DataFrame:
     """(model, depth, n_nodes, n_leaves) over reachable nodes."""
-    reach = reachable_nodes(nodes, group)
-    return reach.groupBy(group).agg(
-        F.max("depth").cast("int").alias("depth"),
-        F.count(F.lit(1)).cast("int").alias("n_nodes"),
-        F.count_if(F.col("threshold").isNull()).cast("int").alias("n_leaves"))
+    spark = nodes.sparkSession
+    rows = []
+    for name, model in sorted(collect_model_nodes(nodes, group).items()):
+        depths = node_depths(model)
+        leaves = sum(1 for n in depths if model[n]["threshold"] is None)
+        rows.append((name, max(depths.values()) if depths else 0, len(depths), leaves))
+    return spark.createDataFrame(rows, f"{group} string, depth int, n_nodes int, n_leaves int")
+
+
+def max_reachable_depth(nodes: DataFrame, group: str = "model_name") -> int:
+    depths = [max(node_depths(m).values(), default=0) for m in collect_model_nodes(nodes, group).values()]
+    return max(depths, default=0)
 
 
 def tree_rules(nodes: DataFrame, feature_names: list[str], group: str = "model_name") -> DataFrame:
@@ -86,26 +116,48 @@ def tree_rules(nodes: DataFrame, feature_names: list[str], group: str = "model_n
                         "prediction")
 
 
-def route(rows: DataFrame, nodes: DataFrame, features: str, max_depth: int,
-          group: str = "model_name") -> DataFrame:
-    """Add leaf_id and prediction by walking each row from node 1, one join per level.
+def routing_table(spark: SparkSession, models: dict, group: str = "model_name") -> DataFrame:
+    """Node table ready for routing: a child that is null or absent from its tree becomes null.
 
-    ``rows`` must carry the ``group`` column naming its tree. ``max_depth`` is
-    the deepest reachable level; after that many steps every row sits on a leaf.
+    A walk that reaches such a split stops there, so every row still ends on
+    exactly one node. Built from the size-checked model dict, so it is small.
+    """
+    rows = []
+    for name, model in models.items():
+        for node_id, r in model.items():
+            left = r["left_id"] if r["left_id"] in model else None
+            right = r["right_id"] if r["right_id"] in model else None
+            rows.append((name, int(node_id), r["feature_index"], r["threshold"], left, right, r["prediction"]))
+    schema = (f"{group} string, node_id bigint, feature_index int, threshold double, left_id bigint, "
+              "right_id bigint, prediction double")
+    return spark.createDataFrame(rows, schema)
+
+
+def route(rows: DataFrame, nodes: DataFrame, features: str, group: str = "model_name") -> DataFrame:
+    """Add leaf_id and prediction by walking each row from node 1, one broadcast join per level.
+
+    ``rows`` must carry the ``group`` column naming its tree. At a split the
+    row goes left when ``x[feature_index] <= threshold`` and right otherwise
+    (also when the comparison is unknown). It stops at a node without a
+    threshold, or where the next node does not exist.
     """
-    nodes = distinct_nodes(nodes, group)
-    small = _maybe_broadcast(nodes)
+    spark = rows.sparkSession
+    models = collect_model_nodes(nodes, group)
+    depth = max((max(node_depths(m).values(), default=0) for m in models.values()), default=0)
+    table = routing_table(spark, models, group)
+    small = F.broadcast(table) if table.count() <= BROADCAST_NODE_LIMIT else table
     step_nodes = small.select(group, F.col("node_id").alias("__node"),
                               F.col("feature_index").alias("__f"), F.col("threshold").alias("__t"),
                               F.col("left_id").alias("__l"), F.col("right_id").alias("__r"))
-    cur = rows.withColumn("__node", F.lit(1).cast("bigint"))
+    rooted = [name for name, m in models.items() if 1 in m]
+    cur = rows.where(F.col(group).isin(rooted)).withColumn("__node", F.lit(1).cast("bigint"))
     x = F.col(features)
-    for _ in range(max_depth):
+    for _ in range(depth):
         cur = cur.join(step_nodes, [group, "__node"], "left")
         nxt = (F.when(F.col("__t").isNull(), F.col("__node"))
                .when(F.get(x, F.col("__f")) <= F.col("__t"), F.col("__l"))
                .otherwise(F.col("__r")))
-        cur = cur.withColumn("__node", nxt).drop("__f", "__t", "__l", "__r")
+        cur = cur.withColumn("__node", F.coalesce(nxt, F.col("__node"))).drop("__f", "__t", "__l", "__r")
     leaf = small.select(group, F.col("node_id").alias("__node"), F.col("prediction").alias("prediction"))
     return cur.join(leaf, [group, "__node"], "left").withColumnRenamed("__node", "leaf_id")
 

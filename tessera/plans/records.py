@@ -197,15 +197,19 @@ def approx_feature_quantiles_job(spark: SparkSession, root: str, accuracy: int =
 
 
 def approx_distinct_per_feature_job(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates (1% standard error) and exact non-null counts, one aggregate."""
+    """HyperLogLog++ distinct estimates (1% standard error) and exact non-null counts per column.
+
+    Values are unpivoted to (column, value) pairs and grouped by column, so one
+    sketch per column is merged across partitions, not 20 sketches side by
+    side in one aggregation buffer.
+    """
     rec = records(spark, root)
-    aggs = []
-    for c in FEATURE_COLUMNS:
-        aggs += [F.approx_count_distinct(c, rsd).alias(f"d_{c}"), F.count(c).alias(f"n_{c}")]
-    one = rec.agg(*aggs)
-    rows = [F.struct(F.lit(c).alias("column"), F.col(f"d_{c}").cast("double").alias("n_distinct"),
-                     F.col(f"n_{c}").alias("n_non_null")) for c in FEATURE_COLUMNS]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    pairs = rec.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in FEATURE_COLUMNS
+    ])).alias("p")).select("p.column", "p.value")
+    return (pairs.groupBy("column")
+            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("n_distinct"),
+                 F.count("value").alias("n_non_null")))
 
 
 def scale_with_reference_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -122,15 +122,13 @@ def tree_models(nodes: DataFrame) -> list[str]:
 def tree_predict_job(spark: SparkSession, root: str) -> DataFrame:
     """Each 30% test record routed through each given tree to its leaf."""
     nodes = tree_nodes(spark, root)
-    summary = TR.tree_summary(nodes).collect()
-    max_depth = max(r["depth"] for r in summary)
     cols = preset_columns("tree")
     rec = complete_rows(records(spark, root), cols)
     rows = (rec.where(split_u("row_id", seed=SPLIT_SEED) >= F.lit(TRAIN_FRACTIONS["tree"]))
             .select("row_id", label_three_way("label_code").alias("label"),
                     F.array(*[F.col(c) for c in cols]).alias("x"),
                     F.explode(F.array(*[F.lit(m) for m in tree_models(nodes)])).alias("model_name")))
-    routed = TR.route(rows, nodes, "x", max_depth)
+    routed = TR.route(rows, nodes, "x")
     return routed.select("model_name", "row_id", "label", "leaf_id", "prediction")
 
 

@@ -26,6 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "tessera",
                   extra_conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the library's defaults."""
     builder = SparkSession.builder.master(master).appName(app_name)
+    if master.startswith("local"):
+        # in local mode the driver JVM also holds every executor's cached blocks
+        builder = builder.config("spark.driver.memory", "12g")
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:

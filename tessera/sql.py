@@ -1,20 +1,18 @@
 """Reference SQL for jobs whose result can be stated exactly.
 
-Each statement lives in a ``.sql`` file beside the job's code, named for what
-it computes. It runs on DuckDB over the same tables, registered as views
-under their table names, and the test suite compares it with the Spark job.
+Each statement is a ``.sql`` file in ``tessera/plans/sql`` beside the job code,
+named for what it computes. It runs on DuckDB over the same tables,
+registered as views under their table names; the test suite compares each
+Spark job with its statement.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-
-def read_sql(package: str, name: str) -> str:
-    """Text of ``<name>.sql`` in a package folder of the library."""
-    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+SQL_PACKAGE = "tessera.plans.sql"
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name → reference SQL."""
-    return {}
+def read_sql(name: str, package: str = SQL_PACKAGE) -> str:
+    """Text of ``<name>.sql``."""
+    return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")
