@@ -4,8 +4,8 @@ A field is a number when, after removing surrounding ASCII spaces and tabs,
 it is an optional sign, ASCII digits with at most one decimal point and at
 least one digit, and an optional exponent. Anything else (empty, ``NaN``,
 ``Infinity``, full-width digits, the Unicode minus, a byte-order mark) is not
-a number and parses to null. The check is a JVM regular expression, so it
-stays inside whole-stage code generation.
+a number and parses to null. The check is built from JVM string functions
+and a cast, so it stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -13,16 +13,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regular expression for a plain decimal number with optional exponent.
+# The rule as a regular expression, for documentation and for engines without try_cast.
 NUMBER_PATTERN = r"^[ \t]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[ \t]*$"
 
+# Characters a number may hold once spaces and tabs around it are removed.
+NUMBER_CHARACTERS = "0123456789+-.eE"
+
+
+def number_text(field: Column) -> Column:
+    """The field without surrounding spaces and tabs, kept only when it is a number; null otherwise.
+
+    A text made only of digits, signs, a point and exponent letters is a
+    number exactly when Java's decimal parser accepts it, because letters and
+    other white space (which the parser would take as hex, suffixes, NaN,
+    Infinity or padding) are already excluded. That check needs one
+    character mapping and one cast per field, with no regular expression.
+    """
+    t = F.btrim(field, F.lit(" \t"))
+    only_number_chars = F.translate(t, NUMBER_CHARACTERS, "") == F.lit("")
+    ok = (F.length(t) > 0) & only_number_chars & t.try_cast("double").isNotNull()
+    return F.when(F.coalesce(ok, F.lit(False)), t)
+
 
 def is_number(field: Column) -> Column:
     """True when the text field holds a number by the rule above (false for null)."""
-    return F.coalesce(field.rlike(NUMBER_PATTERN), F.lit(False))
+    return number_text(field).isNotNull()
 
 
 def parse_number(field: Column) -> Column:
     """The field's value as a double, or null when it is not a number."""
-    core = F.regexp_extract(field, NUMBER_PATTERN, 1)
-    return F.when(is_number(field), core.cast("double"))
+    return number_text(field).try_cast("double")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.vectors import element_columns, nearest_centre
+from tessera.operators.partials import stack_vectors, sum_partials
 from tessera.session import path_exists
 
 
@@ -49,21 +50,17 @@ def _dist2_left_to_right(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _step_fn(centres: np.ndarray, vector: str):
     k, d = centres.shape
 
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[vector].to_numpy()).astype(float).reshape(len(pdf), d)
-            d2 = _dist2_left_to_right(x, centres)
-            nearest = np.argmin(d2, axis=1)  # first minimum: ties go to the lower cluster
-            best = d2[np.arange(len(x)), nearest]
-            counts = np.bincount(nearest, minlength=k).astype(float)
-            sums = np.zeros((k, d))
-            np.add.at(sums, nearest, x)
-            parts = [np.array([float(len(x)), best.sum(), np.sqrt(best).sum()]), counts, sums.ravel()]
-            yield pd.DataFrame({"v": [np.concatenate(parts).tolist()]})
+    def per_batch(pdf: pd.DataFrame) -> np.ndarray:
+        x = stack_vectors(pdf, vector, d)
+        d2 = _dist2_left_to_right(x, centres)
+        nearest = np.argmin(d2, axis=1)  # first minimum: ties go to the lower cluster
+        best = d2[np.arange(len(x)), nearest]
+        counts = np.bincount(nearest, minlength=k).astype(float)
+        sums = np.zeros((k, d))
+        np.add.at(sums, nearest, x)
+        return np.concatenate([[float(len(x)), best.sum(), np.sqrt(best).sum()], counts, sums.ravel()])
 
-    return run
+    return per_batch
 
 
 @dataclass
@@ -79,12 +76,7 @@ def lloyd_step(vectors: DataFrame, centres: np.ndarray, vector: str = "v") -> St
     """Assign every vector to its nearest centre and total counts, sums and costs per cluster."""
     centres = np.asarray(centres, dtype=float)
     k, d = centres.shape
-    rows = (vectors.select(vector).mapInPandas(_step_fn(centres, vector), "v array<double>")
-            .select(F.posexplode("v").alias("pos", "val"))
-            .groupBy("pos").agg(F.sum("val").alias("val")).collect())
-    vec = np.zeros(3 + k + k * d)
-    for r in rows:
-        vec[r["pos"]] = r["val"]
+    vec = sum_partials(vectors.select(vector), _step_fn(centres, vector), 3 + k + k * d)
     return StepResult(n=int(round(vec[0])), wssse=float(vec[1]), sum_distance=float(vec[2]),
                       counts=np.round(vec[3:3 + k]).astype(np.int64), sums=vec[3 + k:].reshape(k, d))
 

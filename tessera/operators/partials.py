@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 
 
 def batch_partials(per_batch: Callable[[pd.DataFrame], np.ndarray]):
-    """Wrap a pandas-batch → vector function as a mapInPandas function emitting one array per batch."""
+    """Wrap a pandas-batch → vector function as a mapInPandas function.
+
+    The partials of all batches of a partition are added in the task, so each
+    partition emits a single array.
+    """
 
     def run(batches: Iterator[pd.DataFrame]):
+        total = None
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            yield pd.DataFrame({"v": [np.asarray(per_batch(pdf), dtype=float).tolist()]})
+            part = np.asarray(per_batch(pdf), dtype=float)
+            total = part if total is None else total + part
+        if total is not None:
+            yield pd.DataFrame({"v": [total.tolist()]})
 
     return run
 
@@ -45,3 +53,17 @@ def sum_partials(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray],
 def stack_vectors(pdf: pd.DataFrame, column: str, width: int) -> np.ndarray:
     """(rows × width) float matrix from an array column of a pandas batch."""
     return np.stack(pdf[column].to_numpy()).astype(float).reshape(len(pdf), width)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a DataFrame at least one partition per core before it is cached for many passes.
+
+    Large inputs already have many partitions and pass through unchanged; a
+    small input (one file) is spread once so that every iterative pass runs
+    in parallel.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -19,6 +19,7 @@ from tessera.operators import kmeans as K
 from tessera.operators import linear as LIN
 from tessera.operators import newton as NW
 from tessera.operators import tree as TR
+from tessera.operators.partials import spread
 from tessera.operators.prepare import complete_rows
 from tessera.plans.records import rounded_kmeans_vectors
 from tessera.session import run_folder
@@ -44,7 +45,7 @@ def training_rows(spark: SparkSession, root: str, preset: str, binary_only: bool
 
 
 def fit_svm(spark: SparkSession, root: str) -> LIN.LinearModel:
-    train = training_rows(spark, root, "svm").cache()
+    train = spread(training_rows(spark, root, "svm")).cache()
     try:
         w, _ = NW.fit_svm_newton(train, "x", "label", len(preset_columns("svm")), reg=1.0)
     finally:
@@ -53,7 +54,7 @@ def fit_svm(spark: SparkSession, root: str) -> LIN.LinearModel:
 
 
 def fit_logreg(spark: SparkSession, root: str) -> LIN.LinearModel:
-    train = training_rows(spark, root, "logreg").cache()
+    train = spread(training_rows(spark, root, "logreg")).cache()
     try:
         w, _ = NW.fit_logistic_newton(train, "x", "label", len(preset_columns("logreg")))
     finally:
@@ -77,7 +78,7 @@ def logreg_fit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def svm_gradient_descent_job(spark: SparkSession, root: str) -> DataFrame:
     """100 full-batch subgradient steps (step 1/√t, penalty 1) from zero, one row per step."""
-    train = training_rows(spark, root, "svm").cache()
+    train = spread(training_rows(spark, root, "svm")).cache()
     try:
         steps = LIN.svm_gradient_descent(train, "x", "label", len(preset_columns("svm")), steps=100,
                                          step_size=1.0, reg=1.0, tol=1e-3)
@@ -89,7 +90,7 @@ def svm_gradient_descent_job(spark: SparkSession, root: str) -> DataFrame:
 
 def logreg_multinomial_job(spark: SparkSession, root: str) -> DataFrame:
     """Softmax regression over the three outcome classes: training log loss and test accuracy."""
-    rows = preset_rows(spark, root, "logreg", binary_only=False).cache()
+    rows = spread(preset_rows(spark, root, "logreg", binary_only=False)).cache()
     train = rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["logreg"]))
     test = rows.where(F.col("u") >= F.lit(TRAIN_FRACTIONS["logreg"]))
     model = LIN.fit_multinomial(train, "x", "label")
@@ -123,7 +124,7 @@ def tree_rows(spark: SparkSession, root: str) -> DataFrame:
 def tree_fit_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Gini tree of depth ≤ 13 on the 70% training records, as a node table with row counts."""
     rows = tree_rows(spark, root)
-    train = rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"])).cache()
+    train = spread(rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"]))).cache()
     model = TR.fit_tree(train, "x", "label", max_depth=13, num_classes=3)
     train.unpersist()
     path = model_dir or run_folder(spark, "tree-model")
@@ -133,7 +134,7 @@ def tree_fit_job(spark: SparkSession, root: str, model_dir: str | None = None) -
 
 def tree_variants_job(spark: SparkSession, root: str) -> DataFrame:
     """The tree refitted with depth limits 5, 13, 20 and minimum leaf sizes 1, 10, scored on the test rows."""
-    rows = tree_rows(spark, root).cache()
+    rows = spread(tree_rows(spark, root)).cache()
     train = rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"]))
     test = rows.where(F.col("u") >= F.lit(TRAIN_FRACTIONS["tree"]))
     out = []
@@ -153,7 +154,7 @@ def tree_save_job(spark: SparkSession, root: str, model_dir: str | None = None,
                   overwrite: bool = False) -> DataFrame:
     """Fit the tree, save it, load it back and score every complete record with both."""
     rows = tree_rows(spark, root)
-    train = rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"])).cache()
+    train = spread(rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"]))).cache()
     model = TR.fit_tree(train, "x", "label", max_depth=13, num_classes=3)
     train.unpersist()
     path = model_dir or run_folder(spark, "tree-model")
@@ -182,7 +183,7 @@ def svm_save_load_job(spark: SparkSession, root: str, model_dir: str | None = No
 # ---------------------------------------------------------------- k-means
 
 def _vectors(spark: SparkSession, root: str) -> DataFrame:
-    return rounded_kmeans_vectors(spark, root).cache()
+    return spread(rounded_kmeans_vectors(spark, root)).cache()
 
 
 def fit_kmeans(vec: DataFrame, k: int = 2, seed: int = KMEANS_SEED) -> K.LloydResult:

@@ -20,6 +20,7 @@ from tessera.functions.vectors import dot
 from tessera.operators import kmeans as K
 from tessera.operators import linear as LIN
 from tessera.operators import tree as TR
+from tessera.operators.partials import spread
 from tessera.operators.prepare import complete_rows
 from tessera.plans.records import rounded_kmeans_vectors
 from tessera.sources.tables import centre_sets, linear_weights, records, tree_nodes
@@ -189,7 +190,7 @@ def cluster_matching_matrix_job(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_refine_job(spark: SparkSession, root: str) -> DataFrame:
     """One Lloyd step from each given centre set: new coordinates and cluster sizes."""
-    vec = rounded_kmeans_vectors(spark, root).cache()
+    vec = spread(rounded_kmeans_vectors(spark, root)).cache()
     rows = []
     for name, centres in _bank_sets(spark, root).items():
         step = K.lloyd_step(vec, centres)

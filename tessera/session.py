@@ -91,14 +91,20 @@ def ensure_dir(path: str) -> str:
     return path
 
 
-def materialize(df):
-    """Cut a DataFrame's lineage with a reliable checkpoint, then keep it in memory.
+def materialize(df, name: str = "prepared"):
+    """Cut a DataFrame's lineage by writing it once to the shared checkpoint folder, then cache it.
 
-    Iterative fits read their input many times. The checkpoint files live in
+    Iterative fits read their input many times. The written table lives in
     the shared checkpoint folder, so a lost executor's cached blocks are
-    rebuilt from them instead of from the upstream shuffles.
+    rebuilt from those files instead of from the upstream shuffles. A small
+    table is spread over the session's cores so that each pass runs in
+    parallel.
     """
     from pyspark import StorageLevel
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True).persist(StorageLevel.MEMORY_AND_DISK)
+    from tessera.operators.partials import spread
+
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spread(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)

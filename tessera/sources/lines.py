@@ -86,33 +86,54 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def preset_lines(lines: DataFrame, preset: str) -> DataFrame:
-    """Distinct lines valid for a preset: file_name, line_no, loaded_at, x (array), label_code.
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every distinct line, parsed once: key, loaded_at, value, n_fields, c0..c19 (null unless a number), label_code.
 
-    x lists the preset's fields in preset order, parsed as doubles.
+    Validity for any preset is then a null check on the parsed columns, so
+    one parse serves the records, the quarantine and every preset.
     """
-    positions = field_positions(preset)
     parsed = with_fields(distinct_lines(lines))
     fields = F.col("fields")
-    valid = parsed.where((F.col("n_fields") >= MIN_FIELDS) & valid_for(fields, positions))
-    return valid.select(
-        "file_name", "line_no", "loaded_at",
-        F.array(*[parse_number(field(fields, p)) for p in positions]).alias("x"),
+    return parsed.select(
+        "file_name", "line_no", "loaded_at", "value", "n_fields",
+        *[parse_number(field(fields, i)).alias(f"c{i}") for i in range(20)],
         field(fields, 20).alias("label_code"),
     )
 
 
-def invalid_lines(lines: DataFrame, preset: str) -> DataFrame:
-    """Distinct lines that fail a preset's validation, with the reason."""
-    positions = field_positions(preset)
-    parsed = with_fields(distinct_lines(lines))
-    fields = F.col("fields")
+def valid_parsed(parsed: DataFrame, preset: str) -> Column:
+    """A parsed line is valid for a preset when it has 21 fields and every preset field is a number."""
+    cond = F.col("n_fields") >= MIN_FIELDS
+    for p in sorted(set(field_positions(preset))):
+        cond = cond & F.col(f"c{p}").isNotNull()
+    return cond
+
+
+def preset_view(parsed: DataFrame, preset: str) -> DataFrame:
+    """Valid lines for a preset: file_name, line_no, loaded_at, x (preset fields in order), label_code."""
+    return parsed.where(valid_parsed(parsed, preset)).select(
+        "file_name", "line_no", "loaded_at",
+        F.array(*[F.col(f"c{p}") for p in field_positions(preset)]).alias("x"), "label_code")
+
+
+def invalid_view(parsed: DataFrame, preset: str) -> DataFrame:
+    """Lines failing a preset's validation, with the reason."""
     reason = (F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short"))
-              .when(~valid_for(fields, positions), F.lit(f"not numeric for {preset}")))
+              .when(~valid_parsed(parsed, preset), F.lit(f"not numeric for {preset}")))
     return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("file_name", "line_no", "loaded_at", "value", "n_fields", "reason"))
 
 
+def preset_lines(lines: DataFrame, preset: str) -> DataFrame:
+    """Distinct lines valid for a preset: file_name, line_no, loaded_at, x (array), label_code."""
+    return preset_view(parsed_lines(lines), preset)
+
+
+def invalid_lines(lines: DataFrame, preset: str) -> DataFrame:
+    """Distinct lines that fail a preset's validation, with the reason."""
+    return invalid_view(parsed_lines(lines), preset)
+
+
 def summary_by_file(lines: DataFrame) -> DataFrame:
     """Per file: rows (copies included), distinct lines, short lines, lines valid per preset."""
     per_line = (lines.groupBy(*LINE_KEY)
