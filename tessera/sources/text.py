@@ -11,7 +11,9 @@ when the block count is under a checked bound) numbers every line without
 shuffling the lines themselves.
 
 Only ``\n`` ends a line, so a file with ``\r\n`` endings keeps the ``\r``
-at the end of each value, and a byte-order mark stays in the first value.
+at the end of each value. Hadoop's line reader drops a UTF-8 byte-order mark
+at the start of a file, so, unlike a landed table that kept it, the first
+line's first field can then parse as a number.
 """
 
 from __future__ import annotations
