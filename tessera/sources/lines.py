@@ -7,10 +7,9 @@ trimming and with empty fields kept. Lines of 21 or more fields become records:
 fields 0..19 are parsed strictly as numbers (null otherwise) and field 20 is the
 outcome code, verbatim. Shorter lines go to a quarantine table.
 
-All of it is column expressions; the only shuffle is the de-duplication on
-``(file_name, line_no)``, whose map-side partial aggregation collapses copies
-before they cross the network, so even a line copied very many times costs one
-row per partition.
+All of it is column expressions. The only shuffle is the de-duplication,
+whose map-side partial aggregation collapses copies before they cross the
+network, so even a line copied very many times costs one row per partition.
 """
 
 from __future__ import annotations
@@ -37,9 +36,18 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
+LINE_COLUMNS = ["file_name", "line_no", "value", "loaded_at"]
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); copies are equal in every column."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One row per (file_name, line_no).
+
+    Rows sharing a line key are copies, equal in every column, so a distinct
+    over the four columns keeps one row per line. It plans as a hash
+    aggregate with map-side de-duplication; keeping a non-key column with
+    ``first`` would need a sort-based aggregate instead.
+    """
+    return lines.select(*LINE_COLUMNS).distinct()
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -136,10 +144,7 @@ def invalid_lines(lines: DataFrame, preset: str) -> DataFrame:
 
 def summary_by_file(lines: DataFrame) -> DataFrame:
     """Per file: rows (copies included), distinct lines, short lines, lines valid per preset."""
-    per_line = (lines.groupBy(*LINE_KEY)
-                .agg(F.count(F.lit(1)).alias("n_copies"),
-                     F.first("value").alias("value"),
-                     F.first("loaded_at").alias("loaded_at")))
+    per_line = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
     per_line = with_fields(per_line)
     fields = F.col("fields")
     long_enough = F.col("n_fields") >= MIN_FIELDS
