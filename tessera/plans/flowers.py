@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tessera.functions.split import split_u
 from tessera.operators import evaluation as E
 from tessera.operators import kmeans as K
-from tessera.operators import linear as LIN
 from tessera.operators import tree as TR
-from tessera.plans.models import multinomial_report
+from tessera.plans.models import softmax_report
 from tessera.session import materialize, run_folder
 from tessera.sources.tables import centre_sets, flower_samples
 
@@ -92,12 +91,18 @@ def flower_tree_workflow_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flower_multinomial_workflow_job(spark: SparkSession, root: str, train_fraction: float = 0.6) -> DataFrame:
-    """Softmax regression over the species (no intercept, no penalty) on a 60/40 split."""
+    """Softmax regression over the species (no intercept, no penalty) on a 60/40 split.
+
+    One species is linearly separable from the others, so the unpenalised
+    optimum lies at infinity along that direction; the Newton iterations
+    stop when the loss no longer falls, with the training loss near zero
+    on that species.
+    """
     pts = materialize(_split(labelled_samples(flower_samples(spark, root))))
     train = pts.where(F.col("u") < train_fraction)
     test = pts.where(F.col("u") >= train_fraction)
-    model = LIN.fit_multinomial(train, "features", "label", max_iter=100)
-    out = multinomial_report(model, train, test, vector="features")
+    n_classes = int(pts.agg(F.max("label")).first()[0]) + 1
+    out = softmax_report(spark, train, test, "features", "label", len(MEASUREMENTS), n_classes)
     pts.unpersist()
     return out
 

@@ -93,25 +93,27 @@ def logreg_multinomial_job(spark: SparkSession, root: str) -> DataFrame:
     rows = spread(preset_rows(spark, root, "logreg", binary_only=False)).cache()
     train = rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["logreg"]))
     test = rows.where(F.col("u") >= F.lit(TRAIN_FRACTIONS["logreg"]))
-    model = LIN.fit_multinomial(train, "x", "label")
-    result = multinomial_report(model, train, test)
+    out = softmax_report(spark, train, test, "x", "label", len(preset_columns("logreg")), 3)
     rows.unpersist()
-    return result
-
-
-def multinomial_report(model, train: DataFrame, test: DataFrame, label: str = "label",
-                       vector: str = "x") -> DataFrame:
-    """n_train, n_test, training mean log loss and test accuracy of a fitted softmax model."""
-    from pyspark.ml.functions import array_to_vector, vector_to_array
-    tr = model.transform(train.withColumn("__features", array_to_vector(F.col(vector))))
-    p_true = F.get(vector_to_array(F.col("probability")), F.col(label).cast("int"))
-    loss = tr.agg(F.count(F.lit(1)).alias("n_train"),
-                  F.avg(-F.log(F.greatest(p_true, F.lit(1e-300)))).alias("log_loss")).first()
-    te = model.transform(test.withColumn("__features", array_to_vector(F.col(vector))))
-    acc = te.agg(F.count(F.lit(1)).alias("n_test"),
-                 F.avg((F.col("prediction") == F.col(label)).cast("double")).alias("test_accuracy")).first()
-    spark = train.sparkSession
-    return spark.createDataFrame([(loss["n_train"], acc["n_test"], loss["log_loss"], acc["test_accuracy"])],
+    return out
+
+
+def softmax_scores(weights: np.ndarray, vector: str):
+    """Class of greatest score w_c·x (ties to the lower class), as a column expression."""
+    from tessera.functions.vectors import dot, element_columns
+    xs = element_columns(vector, weights.shape[1])
+    pairs = [F.struct((-dot(xs, list(w))).alias("neg"), F.lit(float(c)).alias("cls")) for c, w in enumerate(weights)]
+    return F.least(*pairs).getField("cls")
+
+
+def softmax_report(spark: SparkSession, train: DataFrame, test: DataFrame, vector: str, label: str,
+                   width: int, n_classes: int) -> DataFrame:
+    """Fit by distributed Newton; report n_train, n_test, training log loss and test accuracy."""
+    w, log_loss = NW.fit_softmax_newton(train, vector, label, width, n_classes)
+    n_train = train.count()
+    acc = test.agg(F.count(F.lit(1)).alias("n"),
+                   F.avg((softmax_scores(w, vector) == F.col(label)).cast("double")).alias("acc")).first()
+    return spark.createDataFrame([(n_train, acc["n"], float(log_loss), acc["acc"])],
                                  "n_train bigint, n_test bigint, log_loss double, test_accuracy double")
 
 

@@ -260,3 +260,40 @@ def test_lloyd_matches_numpy_from_given_start(spark, root):
         nearest = ((x[:, None, :] - c[None, :, :]) ** 2).sum(-1).argmin(1)
         c = np.array([x[nearest == j].mean(0) if (nearest == j).any() else c[j] for j in range(len(c))])
     assert np.allclose(res.centres, c, atol=1e-12)
+
+
+def test_softmax_fit_matches_numpy_newton(spark, root):
+    row = md.logreg_multinomial_job(spark, root).first()
+    rows = md.preset_rows(spark, root, "logreg", binary_only=False).toPandas()
+    train = rows[rows.u < 0.6]
+    x = np.stack(train.x.values)
+    y = train.label.values.astype(int)
+    k, d = 3, x.shape[1]
+
+    def loss(w):
+        s = x @ w.T
+        s = s - s.max(1, keepdims=True)
+        p = np.exp(s)
+        p /= p.sum(1, keepdims=True)
+        return -np.mean(np.log(p[np.arange(len(y)), y])), p
+
+    w = np.zeros((k, d))
+    for _ in range(60):
+        f, p = loss(w)
+        g = (((p - np.eye(k)[y]).T @ x) / len(y))[1:].ravel()
+        h = np.zeros(((k - 1) * d, (k - 1) * d))
+        for a in range(1, k):
+            for b in range(1, k):
+                c = p[:, a] * ((a == b) - p[:, b])
+                h[(a - 1) * d:a * d, (b - 1) * d:b * d] = (x * c[:, None]).T @ x / len(y)
+        step = np.linalg.lstsq(h, g, rcond=None)[0].reshape(k - 1, d)
+        t = 1.0
+        while t > 1e-12:
+            trial = w.copy()
+            trial[1:] -= t * step
+            if loss(trial)[0] <= f:
+                break
+            t /= 2
+        w = trial
+    assert row.n_train == len(y)
+    assert row.log_loss <= loss(w)[0] * (1 + 1e-4)
