@@ -1,11 +1,12 @@
 """Summing per-batch NumPy partials with Spark.
 
 Iterative fits need a handful of sums over every row at each step. Each task
-computes the partial sums of its Arrow batches with NumPy and emits them as
-one array. Spark adds the arrays position by position in a small grouped
-aggregate, and only the final vector reaches the driver. The function and
-its parameters travel in the task closure, so the physical plan is identical
-on every step and no code is generated again.
+computes the partial sums of its Arrow batches with NumPy and emits one array
+for its partition. With a bounded number of partitions the driver adds those
+arrays, as ``RDD.aggregate`` does. With many partitions Spark adds them
+position by position in a small grouped aggregate, so only one vector reaches
+the driver. The function and its parameters travel in the task closure, so
+the physical plan is identical on every step and no code is generated again.
 """
 
 from __future__ import annotations
@@ -38,13 +39,23 @@ def batch_partials(per_batch: Callable[[pd.DataFrame], np.ndarray]):
     return run
 
 
+# Up to this many partitions, the per-partition partial vectors are added on the
+# driver (as RDD.aggregate does); beyond it, Spark adds them in a grouped
+# aggregate so the driver never receives more than one vector.
+DRIVER_MERGE_PARTITIONS = 256
+
+
 def sum_partials(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray], length: int) -> np.ndarray:
     """Element-wise sum over all batches of ``per_batch(batch)``, a vector of ``length`` numbers."""
-    rows = (df.mapInPandas(batch_partials(per_batch), "v array<double>")
-            .select(F.posexplode("v").alias("pos", "val"))
+    partials = df.mapInPandas(batch_partials(per_batch), "v array<double>")
+    out = np.zeros(length)
+    if df.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS:
+        for r in partials.collect():
+            out += np.asarray(r["v"], dtype=float)
+        return out
+    rows = (partials.select(F.posexplode("v").alias("pos", "val"))
             .groupBy("pos").agg(F.sum("val").alias("val"))
             .collect())
-    out = np.zeros(length)
     for r in rows:
         out[r["pos"]] = r["val"]
     return out

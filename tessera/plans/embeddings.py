@@ -14,7 +14,7 @@ from tessera.functions.split import split_u
 from tessera.operators import kmeans as K
 from tessera.operators import linear as LIN
 from tessera.plans.models import multinomial_report
-from tessera.session import materialize
+from tessera.session import materialize, release
 from tessera.sources.tables import embeddings
 
 EMBEDDING_SEED = 11
@@ -39,7 +39,7 @@ def embeddings_multinomial_job(spark: SparkSession, root: str, train_fraction: f
     test = pts.where(F.col("u") >= train_fraction)
     model = LIN.fit_multinomial(train, "v", "label", max_iter=100)
     out = multinomial_report(model, train, test, vector="v")
-    pts.unpersist()
+    release(pts)
     return out
 
 
@@ -50,5 +50,5 @@ def embeddings_kmeans_job(spark: SparkSession, root: str, k: int = 10, seed: int
     res = K.fit_random(vec, k, seed, max_iter=1000, tol=1e-4)
     counts = (K.assign(vec, res.centres).groupBy("cluster", F.col("label").cast("int").alias("label"))
               .agg(F.count(F.lit(1)).alias("n")).collect())
-    vec.unpersist()
+    release(vec)
     return spark.createDataFrame([tuple(r) for r in counts], "cluster int, label int, n bigint")

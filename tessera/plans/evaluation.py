@@ -8,6 +8,7 @@ row per model and cell per partition crosses the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import evaluation as E
 from tessera.sources.tables import scored_pairs
@@ -49,3 +50,26 @@ def misclassified_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Logged predictions that differ from a known label."""
     return E.misclassified(scored_pairs(spark, root)).select("pair_id", "model_name", "row_id", "label",
                                                              "prediction")
+
+
+def model_drift_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and calendar month of scoring: rows used and skipped, accuracy, class-1 shares.
+
+    A drop in accuracy, or a gap between the predicted and the true share of
+    class 1, shows a model drifting away from the records it scores. One
+    grouped aggregate over (model, month) with map-side partial aggregation.
+    """
+    pairs = scored_pairs(spark, root)
+    used = F.col("label").isNotNull() & F.col("prediction").isNotNull()
+    month = F.date_trunc("month", F.col("scored_at")).alias("month_start")
+    agg = pairs.groupBy("model_name", month).agg(
+        F.count_if(used).alias("n_rows"),
+        F.count_if(~used).alias("n_skipped"),
+        F.count_if(used & (F.col("label") == F.col("prediction"))).alias("n_correct"),
+        F.count_if(used & (F.col("prediction") == F.lit(1.0))).alias("n_pred1"),
+        F.count_if(used & (F.col("label") == F.lit(1.0))).alias("n_label1"))
+    def rate(c):
+        return F.when(F.col("n_rows") > 0, F.col(c) / F.col("n_rows"))
+
+    return agg.select("model_name", "month_start", "n_rows", "n_skipped", rate("n_correct").alias("accuracy"),
+                      rate("n_pred1").alias("predicted_class1_share"), rate("n_label1").alias("true_class1_share"))

@@ -14,7 +14,7 @@ from tessera.operators import evaluation as E
 from tessera.operators import kmeans as K
 from tessera.operators import tree as TR
 from tessera.plans.models import softmax_report
-from tessera.session import materialize, run_folder
+from tessera.session import materialize, release, run_folder
 from tessera.sources.tables import centre_sets, flower_samples
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -79,7 +79,7 @@ def flower_tree_workflow(spark: SparkSession, root: str, out_dir: str, overwrite
                    .alias("acc")).first()
     n_rows = pts.count()
     n_train = train.count()
-    pts.unpersist()
+    release(pts)
     return spark.createDataFrame([(n_rows, n_train, int(r["n"]), int(n_classes), int(model.depth),
                                    int(model.numNodes), r["acc"])],
                                  "n_rows bigint, n_train bigint, n_test bigint, n_classes int, depth int, "
@@ -103,7 +103,7 @@ def flower_multinomial_workflow_job(spark: SparkSession, root: str, train_fracti
     test = pts.where(F.col("u") >= train_fraction)
     n_classes = int(pts.agg(F.max("label")).first()[0]) + 1
     out = softmax_report(spark, train, test, "features", "label", len(MEASUREMENTS), n_classes)
-    pts.unpersist()
+    release(pts)
     return out
 
 
@@ -115,7 +115,7 @@ def flower_kmeans_workflow(spark: SparkSession, root: str, out_dir: str, start_s
     model = K.CentroidModel(res.centres, res.iterations)
     model.centre_table(spark).write.mode("errorifexists").parquet(f"{out_dir}/centres")
     counts = (model.transform(pts).groupBy("cluster", "species").agg(F.count(F.lit(1)).alias("n")).collect())
-    pts.unpersist()
+    release(pts)
     return spark.createDataFrame([tuple(r) for r in counts], "cluster int, species string, n bigint")
 
 

@@ -227,3 +227,18 @@ def rounded_kmeans_vectors(spark: SparkSession, root: str) -> DataFrame:
     vec, _ = prepare.kmeans_vectors(records(spark, root), rounded=True)
     return vec
 
+
+
+def feature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of record attributes over the complete records, in one aggregate.
+
+    Spark's ``corr`` keeps running co-moments, a buffer of a few numbers per
+    pair, merged across partitions, so 190 pairs cost one scan and one tiny
+    merge. A pair with a constant column has no correlation (null).
+    """
+    used = records(spark, root).where(_complete(FEATURE_COLUMNS))
+    pairs = [(a, b) for i, a in enumerate(FEATURE_COLUMNS) for b in FEATURE_COLUMNS[i + 1:]]
+    one = used.agg(F.count(F.lit(1)).alias("n"), *[F.corr(a, b).alias(f"{a}_{b}") for a, b in pairs])
+    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col("n").alias("n_rows"),
+                     F.col(f"{a}_{b}").alias("correlation")) for a, b in pairs]
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

@@ -107,4 +107,18 @@ def materialize(df, name: str = "prepared"):
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.parquet(path)
-    return spread(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
+    out = spread(spark.read.parquet(path)).persist(StorageLevel.MEMORY_AND_DISK)
+    out._tessera_materialized = path
+    return out
+
+
+def release(df) -> None:
+    """Unpersist a DataFrame from :func:`materialize` and delete the folder it wrote in this run."""
+    df.unpersist()
+    path = getattr(df, "_tessera_materialized", None)
+    if path:
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        df._tessera_materialized = None
