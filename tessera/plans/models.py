@@ -287,3 +287,20 @@ def kmeans_restarts_job(spark: SparkSession, root: str, n_starts: int = 5, base_
     rows = [(j, [float(v) for v in c], int(step.counts[j]), step.wssse, n_starts) for j, c in enumerate(res.centres)]
     return spark.createDataFrame(rows, "cluster int, centre array<double>, n_rows bigint, wssse double, "
                                        "n_starts int")
+
+
+def tree_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gini importance of each source column in the depth-13 tree fitted on the 70% training records.
+
+    pyspark.ml sums each split's weighted impurity decrease per feature
+    position and normalises the totals to 1. Positions that read the same
+    column (c15 appears twice in the tree preset) are added together.
+    """
+    rows = tree_rows(spark, root)
+    train = spread(rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"]))).cache()
+    model = TR.fit_tree(train, "x", "label", max_depth=13, num_classes=3)
+    train.unpersist()
+    totals: dict[str, float] = {}
+    for position, column in enumerate(preset_columns("tree")):
+        totals[column] = totals.get(column, 0.0) + float(model.featureImportances[position])
+    return spark.createDataFrame(sorted(totals.items()), "column string, importance double")

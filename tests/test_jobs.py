@@ -297,3 +297,9 @@ def test_softmax_fit_matches_numpy_newton(spark, root):
         w = trial
     assert row.n_train == len(y)
     assert row.log_loss <= loss(w)[0] * (1 + 1e-4)
+
+
+def test_tree_importance_is_a_distribution_over_columns(spark, root):
+    rows = md.tree_feature_importance_job(spark, root).collect()
+    assert sorted(r.column for r in rows) == sorted(set(preset_columns("tree")))
+    assert all(r.importance >= 0 for r in rows) and sum(r.importance for r in rows) == pytest.approx(1.0)
