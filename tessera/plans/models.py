@@ -66,9 +66,15 @@ def weight_rows(spark: SparkSession, model: LIN.LinearModel) -> DataFrame:
     return model.weight_table(spark)
 
 
-def svm_fit_job(spark: SparkSession, root: str) -> DataFrame:
-    """Linear SVM (hinge + ½|w|², no intercept) on the 50% training records: one row per weight."""
-    return weight_rows(spark, fit_svm(spark, root))
+def svm_fit_job(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
+    """Linear SVM (hinge + ½|w|², no intercept) on the 50% training records: one row per weight.
+
+    The fitted model is also saved (to ``model_dir`` or a fresh run folder),
+    so that later scoring reads the same weights.
+    """
+    model = fit_svm(spark, root)
+    model.save(spark, model_dir or run_folder(spark, "svm-model"))
+    return weight_rows(spark, model)
 
 
 def logreg_fit_job(spark: SparkSession, root: str) -> DataFrame:
