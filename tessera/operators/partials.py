@@ -52,12 +52,14 @@ def sum_partials(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray],
     if df.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS:
         for r in partials.collect():
             out += np.asarray(r["v"], dtype=float)
-        return out
-    rows = (partials.select(F.posexplode("v").alias("pos", "val"))
-            .groupBy("pos").agg(F.sum("val").alias("val"))
-            .collect())
-    for r in rows:
-        out[r["pos"]] = r["val"]
+    else:
+        rows = (partials.select(F.posexplode("v").alias("pos", "val"))
+                .groupBy("pos").agg(F.sum("val").alias("val"))
+                .collect())
+        for r in rows:
+            out[r["pos"]] = r["val"]
+    if not np.all(np.isfinite(out)):
+        raise ValueError("the rows hold missing or non-finite values; select complete rows before fitting")
     return out
 
 

@@ -1,8 +1,9 @@
 """Wide multiclass jobs on embedding vectors: softmax regression and k-means with k = 10.
 
 Embedding elements are stored as floats and are cast to double before any
-arithmetic. Rows with a null or empty embedding are left out. Every used row
-must have the same width; that is checked once with an aggregate.
+arithmetic. Rows with a null or empty embedding, or with a null element, are
+left out. Every used row must have the same width; that is checked once with
+an aggregate.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ EMBEDDING_SEED = 11
 
 def embedding_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """(vec_id, label, v array<double>) and the common width."""
-    emb = embeddings(spark, root).where(F.col("embedding").isNotNull() & (F.size("embedding") > 0))
+    emb = embeddings(spark, root).where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)
+                                        & F.forall("embedding", lambda x: x.isNotNull()))
     vec = emb.select("vec_id", F.col("label").cast("double").alias("label"),
                      F.transform("embedding", lambda x: x.cast("double")).alias("v"))
     widths = vec.agg(F.min(F.size("v")).alias("lo"), F.max(F.size("v")).alias("hi")).first()

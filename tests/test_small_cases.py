@@ -208,3 +208,9 @@ def test_bad_lines_are_quarantined_not_parsed(spark):
     summary = L.summary_by_file(df).first()
     assert (summary.n_rows, summary.n_lines, summary.n_short, summary.n_valid_svm) == (5, 4, 2, 1)
 
+
+
+def test_fits_refuse_missing_values(spark):
+    df = spark.createDataFrame([([1.0, None], 1.0), ([2.0, 1.0], 0.0)], "x array<double>, label double")
+    with pytest.raises(ValueError):
+        NW.fit_logistic_newton(df, "x", "label", 2)
