@@ -15,7 +15,7 @@ from tessera.functions.split import split_u
 from tessera.operators import kmeans as K
 from tessera.operators import linear as LIN
 from tessera.plans.models import multinomial_report
-from tessera.session import materialize, release
+from tessera.session import keep, release
 from tessera.sources.tables import embeddings
 
 EMBEDDING_SEED = 11
@@ -36,7 +36,7 @@ def embedding_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 def embeddings_multinomial_job(spark: SparkSession, root: str, train_fraction: float = 0.6) -> DataFrame:
     """Softmax regression on the embedding vectors (no intercept), hold-out accuracy on a 60/40 split."""
     vec, _ = embedding_vectors(spark, root)
-    pts = materialize(vec.withColumn("u", split_u("vec_id", seed=EMBEDDING_SEED)).where(F.col("label").isNotNull()))
+    pts = keep(vec.withColumn("u", split_u("vec_id", seed=EMBEDDING_SEED)).where(F.col("label").isNotNull()))
     train = pts.where(F.col("u") < train_fraction)
     test = pts.where(F.col("u") >= train_fraction)
     model = LIN.fit_multinomial(train, "v", "label", max_iter=100)
@@ -48,7 +48,7 @@ def embeddings_multinomial_job(spark: SparkSession, root: str, train_fraction: f
 def embeddings_kmeans_job(spark: SparkSession, root: str, k: int = 10, seed: int = EMBEDDING_SEED) -> DataFrame:
     """k-means (k = 10) of the embeddings from a seeded random start; label counts per cluster."""
     vec, _ = embedding_vectors(spark, root)
-    vec = materialize(vec)
+    vec = keep(vec)
     res = K.fit_random(vec, k, seed, max_iter=1000, tol=1e-4)
     counts = (K.assign(vec, res.centres).groupBy("cluster", F.col("label").cast("int").alias("label"))
               .agg(F.count(F.lit(1)).alias("n")).collect())

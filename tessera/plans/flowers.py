@@ -14,7 +14,7 @@ from tessera.operators import evaluation as E
 from tessera.operators import kmeans as K
 from tessera.operators import tree as TR
 from tessera.plans.models import softmax_report
-from tessera.session import materialize, release, run_folder
+from tessera.session import keep, release, run_folder
 from tessera.sources.tables import centre_sets, flower_samples
 
 MEASUREMENTS = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
@@ -66,7 +66,7 @@ def _split(df: DataFrame, id_col: str = "sample_id") -> DataFrame:
 
 def flower_tree_workflow(spark: SparkSession, root: str, out_dir: str, overwrite: bool = False) -> DataFrame:
     """Three-species Gini tree on a 70/30 split: hold-out accuracy, confusion matrix, saved model."""
-    pts = materialize(_split(labelled_samples(flower_samples(spark, root))))
+    pts = keep(_split(labelled_samples(flower_samples(spark, root))))
     train = pts.where(F.col("u") < 0.7)
     test = pts.where(F.col("u") >= 0.7)
     n_classes = pts.select("label").distinct().count()
@@ -98,7 +98,7 @@ def flower_multinomial_workflow_job(spark: SparkSession, root: str, train_fracti
     stop when the loss no longer falls, with the training loss near zero
     on that species.
     """
-    pts = materialize(_split(labelled_samples(flower_samples(spark, root))))
+    pts = keep(_split(labelled_samples(flower_samples(spark, root))))
     train = pts.where(F.col("u") < train_fraction)
     test = pts.where(F.col("u") >= train_fraction)
     n_classes = int(pts.agg(F.max("label")).first()[0]) + 1
@@ -109,7 +109,7 @@ def flower_multinomial_workflow_job(spark: SparkSession, root: str, train_fracti
 
 def flower_kmeans_workflow(spark: SparkSession, root: str, out_dir: str, start_set: str = "fl3-a") -> DataFrame:
     """Lloyd k-means of the raw measurements from a given start; species counted per cluster."""
-    pts = materialize(labelled_samples(flower_samples(spark, root)).withColumnRenamed("features", "v"))
+    pts = keep(labelled_samples(flower_samples(spark, root)).withColumnRenamed("features", "v"))
     start = K.centre_sets_from_table(centre_sets(spark, root), target="flower")[start_set]
     res = K.lloyd(pts, start, max_iter=1000, tol=1e-4)
     model = K.CentroidModel(res.centres, res.iterations)

@@ -112,6 +112,19 @@ def materialize(df, name: str = "prepared"):
     return out
 
 
+def keep(df):
+    """Cache a DataFrame that is cheap to rebuild (read from a written table or a plain scan).
+
+    Iterative passes read it from memory; a lost executor's blocks are
+    rebuilt from the files it was read from.
+    """
+    from pyspark import StorageLevel
+
+    from tessera.operators.partials import spread
+
+    return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def release(df) -> None:
     """Unpersist a DataFrame from :func:`materialize` and delete the folder it wrote in this run."""
     df.unpersist()
