@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import utc_month
 from tessera.operators import evaluation as E
 from tessera.sources.tables import scored_pairs
 
@@ -61,7 +62,7 @@ def model_drift_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     """
     pairs = scored_pairs(spark, root)
     used = F.col("label").isNotNull() & F.col("prediction").isNotNull()
-    month = F.date_trunc("month", F.col("scored_at")).alias("month_start")
+    month = utc_month(spark, "scored_at").alias("month_start")
     agg = pairs.groupBy("model_name", month).agg(
         F.count_if(used).alias("n_rows"),
         F.count_if(~used).alias("n_skipped"),

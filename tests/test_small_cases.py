@@ -214,3 +214,17 @@ def test_fits_refuse_missing_values(spark):
     df = spark.createDataFrame([([1.0, None], 1.0), ([2.0, 1.0], 0.0)], "x array<double>, label double")
     with pytest.raises(ValueError):
         NW.fit_logistic_newton(df, "x", "label", 2)
+
+
+def test_utc_truncation_ignores_the_session_zone(spark):
+    from tessera.functions.times import utc_hour, utc_month
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.createDataFrame([(1767225600 + 5 * 3600 + 1234,)], "s long").select(
+            F.timestamp_seconds("s").alias("t"))
+        row = df.select(F.unix_seconds(utc_hour("t")).alias("h"), F.unix_seconds(utc_month(spark, "t")).alias("m")).first()
+        assert row.h == 1767225600 + 5 * 3600  # 2026-01-01 05:00 UTC
+        assert row.m == 1767225600  # 2026-01-01 00:00 UTC
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
