@@ -87,6 +87,7 @@ def flower_tree_workflow(spark: SparkSession, root: str, out_dir: str, overwrite
 
 
 def flower_tree_workflow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flower samples → 70/30 split → three-species tree → hold-out accuracy."""
     return flower_tree_workflow(spark, root, run_folder(spark, "flower-tree"))
 
 
@@ -120,4 +121,5 @@ def flower_kmeans_workflow(spark: SparkSession, root: str, out_dir: str, start_s
 
 
 def flower_kmeans_workflow_job(spark: SparkSession, root: str) -> DataFrame:
+    """Flower samples → k-means from the given start → species per cluster."""
     return flower_kmeans_workflow(spark, root, run_folder(spark, "flower-kmeans"))
