@@ -20,26 +20,22 @@ NUMBER_PATTERN = r"^[ \t]*([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)[
 NUMBER_CHARACTERS = "0123456789+-.eE"
 
 
-def number_text(field: Column) -> Column:
-    """The field without surrounding spaces and tabs, kept only when it is a number; null otherwise.
-
-    A text made only of digits, signs, a point and exponent letters is a
-    number exactly when Java's decimal parser accepts it, because letters and
-    other white space (which the parser would take as hex, suffixes, NaN,
-    Infinity or padding) are already excluded. That check needs one
-    character mapping and one cast per field, with no regular expression.
+def parse_number(field: Column) -> Column:
+    """The field's value as a double, or null when it is not a number.
+
+    The text without surrounding spaces and tabs must cast to a double, and
+    hold only digits, signs, a point and exponent letters. With letters and
+    other white space excluded, Java's decimal parser accepts exactly the
+    rule above; the characters it would otherwise take as hex, type
+    suffixes, NaN, Infinity or padding are already ruled out. The trimmed
+    text and the cast are computed once per field, and the cheap cast
+    rejects most junk before the character check runs.
     """
     t = F.btrim(field, F.lit(" \t"))
-    only_number_chars = F.translate(t, NUMBER_CHARACTERS, "") == F.lit("")
-    ok = (F.length(t) > 0) & only_number_chars & t.try_cast("double").isNotNull()
-    return F.when(F.coalesce(ok, F.lit(False)), t)
+    value = t.try_cast("double")
+    return F.when(value.isNotNull() & (F.translate(t, NUMBER_CHARACTERS, "") == F.lit("")), value)
 
 
 def is_number(field: Column) -> Column:
     """True when the text field holds a number by the rule above (false for null)."""
-    return number_text(field).isNotNull()
-
-
-def parse_number(field: Column) -> Column:
-    """The field's value as a double, or null when it is not a number."""
-    return number_text(field).try_cast("double")
+    return parse_number(field).isNotNull()
