@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.split import split_u
-from tessera.operators import evaluation as E
 from tessera.operators import kmeans as K
 from tessera.operators import tree as TR
 from tessera.plans.models import softmax_report
+from tessera.plans.workflows import confusion_and_accuracy
 from tessera.session import keep, release, run_folder
 from tessera.sources.tables import centre_sets, flower_samples
 
@@ -72,16 +72,11 @@ def flower_tree_workflow(spark: SparkSession, root: str, out_dir: str, overwrite
     n_classes = pts.select("label").distinct().count()
     model = TR.fit_tree(train, "features", "label", max_depth=13, num_classes=n_classes)
     TR.save_tree(spark, model, f"{out_dir}/model", overwrite=overwrite)
-    scored = TR.score_tree(model, test, "features")
-    E.confusion_matrix(scored.withColumn("m", F.lit("tree")), ["m"]).drop("m") \
-        .write.mode("errorifexists").parquet(f"{out_dir}/confusion")
-    r = scored.agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double"))
-                   .alias("acc")).first()
-    n_rows = pts.count()
-    n_train = train.count()
+    n_test, acc = confusion_and_accuracy(TR.score_tree(model, test, "features"), f"{out_dir}/confusion")
+    counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("u") < 0.7).alias("n_train")).first()
     release(pts)
-    return spark.createDataFrame([(n_rows, n_train, int(r["n"]), int(n_classes), int(model.depth),
-                                   int(model.numNodes), r["acc"])],
+    return spark.createDataFrame([(counts["n"], counts["n_train"], n_test, int(n_classes), int(model.depth),
+                                   int(model.numNodes), acc)],
                                  "n_rows bigint, n_train bigint, n_test bigint, n_classes int, depth int, "
                                  "n_nodes int, accuracy double")
 
