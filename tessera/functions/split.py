@@ -26,7 +26,3 @@ def split_u(*key_parts, seed: int = 11) -> Column:
         parts.append(col.cast("string"))
     digest = F.md5(F.concat(*parts))
     return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(TWO_POW_32)
-
-
-def is_train(u: Column, fraction: float) -> Column:
-    return u < F.lit(float(fraction))

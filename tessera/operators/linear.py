@@ -14,8 +14,8 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,19 +58,6 @@ def logistic_loss(sm: Column) -> Column:
     return F.log1p(F.exp(-F.abs(sm))) + F.greatest(-sm, F.lit(0.0))
 
 
-def svm_objective(df: DataFrame, vector: str, label: str, weights: Sequence[float], reg: float = 1.0) -> float:
-    """mean(max(0, 1 - s·w·x)) + reg/2·|w|² over the rows, in one aggregate."""
-    sm = sign_from_label(F.col(label)) * margin_of_array(vector, weights)
-    mean_hinge = df.agg(F.avg(hinge(sm))).first()[0]
-    return float(mean_hinge) + 0.5 * reg * float(np.dot(weights, weights))
-
-
-def logistic_objective(df: DataFrame, vector: str, label: str, weights: Sequence[float]) -> float:
-    """mean(log(1 + exp(-s·w·x))) over the rows, in one aggregate."""
-    sm = sign_from_label(F.col(label)) * margin_of_array(vector, weights)
-    return float(df.agg(F.avg(logistic_loss(sm))).first()[0])
-
-
 def weights_from_table(weights: DataFrame, model_name: str) -> list[float]:
     """The weight vector of a model from a (model_name, feature_index, weight) table.
 
@@ -100,20 +87,6 @@ def _vectorised(df: DataFrame, vector: str) -> DataFrame:
     return df.withColumn("__features", array_to_vector(F.col(vector)))
 
 
-def fit_logistic(df: DataFrame, vector: str = "x", label: str = "label", max_iter: int = 300,
-                 tol: float = 1e-10) -> list[float]:
-    """Unpenalised binary logistic regression without intercept, by L-BFGS.
-
-    Standardisation only rescales the problem inside the optimiser (the
-    unpenalised optimum is unchanged), which helps on unscaled features.
-    """
-    est = LogisticRegression(featuresCol="__features", labelCol=label, maxIter=max_iter, regParam=0.0,
-                             elasticNetParam=0.0, fitIntercept=False, standardization=True, tol=tol,
-                             family="binomial")
-    model = est.fit(_vectorised(df, vector))
-    return [float(v) for v in model.coefficients.toArray()]
-
-
 def fit_multinomial(df: DataFrame, vector: str = "x", label: str = "label", max_iter: int = 300,
                     tol: float = 1e-10, num_classes: int | None = None):
     """Unpenalised softmax regression without intercept; returns the fitted pyspark.ml model."""
@@ -123,14 +96,6 @@ def fit_multinomial(df: DataFrame, vector: str = "x", label: str = "label", max_
     return est.fit(_vectorised(df, vector))
 
 
-def fit_linear_svc(df: DataFrame, vector: str = "x", label: str = "label", reg: float = 1.0,
-                   max_iter: int = 500, tol: float = 1e-9):
-    """Hinge loss plus reg/2·|w|² on unscaled features, no intercept (pyspark.ml LinearSVC)."""
-    est = LinearSVC(featuresCol="__features", labelCol=label, regParam=reg, fitIntercept=False,
-                    standardization=False, maxIter=max_iter, tol=tol)
-    return est.fit(_vectorised(df, vector))
-
-
 def svm_gradient_descent(df: DataFrame, vector: str, label: str, width: int, steps: int = 100,
                          step_size: float = 1.0, reg: float = 1.0, tol: float = 1e-3) -> list[dict]:
     """Full-batch subgradient descent on the SVM objective, one pass per step.
@@ -180,14 +145,6 @@ def coefficients(model) -> list[float]:
     return [float(v) for v in model.coefficients.toArray()]
 
 
-def predictions_array(df: DataFrame, col: str = "probability") -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 class LinearModel:
     """A weight vector without intercept, saved as a Parquet weight table plus metadata.
 

@@ -30,10 +30,6 @@ def labeled_points(records: DataFrame, preset: str, label_rule: str | None = Non
     )
 
 
-def with_split_u(df: DataFrame, *key_cols, seed: int = SPLIT_SEED, name: str = "u") -> DataFrame:
-    return df.withColumn(name, split_u(*key_cols, seed=seed))
-
-
 def train_test_assignments(records: DataFrame, fractions=(0.5, 0.7, 0.6), seed: int = SPLIT_SEED) -> DataFrame:
     """One row per (fraction, row_id): u and 'train' or 'test'.
 

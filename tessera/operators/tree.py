@@ -34,11 +34,6 @@ def distinct_nodes(nodes: DataFrame, group: str = "model_name") -> DataFrame:
         *[F.first(c).alias(c) for c in NODE_COLUMNS if c != "node_id"])
 
 
-def _maybe_broadcast(nodes: DataFrame) -> DataFrame:
-    n = nodes.count()
-    return F.broadcast(nodes) if n <= BROADCAST_NODE_LIMIT else nodes
-
-
 def collect_model_nodes(nodes: DataFrame, group: str = "model_name") -> dict:
     """{model: {node_id: row}} of a node table, after checking that it is model-sized."""
     table = distinct_nodes(nodes, group)
@@ -99,11 +94,6 @@ def tree_summary(nodes: DataFrame, group: str = "model_name") -> DataFrame:
     return spark.createDataFrame(rows, f"{group} string, depth int, n_nodes int, n_leaves int")
 
 
-def max_reachable_depth(nodes: DataFrame, group: str = "model_name") -> int:
-    depths = [max(node_depths(m).values(), default=0) for m in collect_model_nodes(nodes, group).values()]
-    return max(depths, default=0)
-
-
 def tree_rules(nodes: DataFrame, feature_names: list[str], group: str = "model_name") -> DataFrame:
     """Every reachable split and leaf, splits named by their source column."""
     reach = reachable_nodes(nodes, group)

@@ -237,13 +237,6 @@ def kmeans_save_load_job(spark: SparkSession, root: str, model_dir: str | None =
     return loaded.transform(a).select("row_id", "cluster_saved", F.col("cluster").alias("cluster_loaded"))
 
 
-def final_costs(vec: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Per cluster of the final centres: n_rows, sum of distances, sum of squared distances."""
-    return (K.assign(vec, centres).groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("distance").alias("sum_distance"),
-                 F.sum("dist2").alias("wssse")))
-
-
 def kmeans_from_given_start_job(spark: SparkSession, root: str) -> DataFrame:
     """Lloyd k-means to convergence from every given bank centre set."""
     vec = _vectors(spark, root)
