@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.vectors import element_columns, nearest_centre
-from tessera.operators.partials import stack_vectors, sum_partials
+from tessera.operators.partials import collect_bounded, stack_vectors, sum_partials
 from tessera.session import path_exists
 
 
@@ -233,11 +233,8 @@ def centre_sets_from_table(table: DataFrame, target: str | None = None, max_valu
     """
     q = table if target is None else table.where(F.col("target") == F.lit(target))
     q = q.groupBy("set_name", "cluster", "feature_index").agg(F.first("value").alias("value"))
-    n = q.count()
-    if n > max_values:
-        raise ValueError(f"centre table holds {n} values, more than {max_values}")
     out: dict[str, dict] = {}
-    for r in q.collect():
+    for r in collect_bounded(q, max_values, "centre table"):
         out.setdefault(r["set_name"], {})[(r["cluster"], r["feature_index"])] = r["value"]
     sets = {}
     for name, cells in out.items():

@@ -20,7 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot, element_columns
-from tessera.operators.partials import stack_vectors, sum_partials
+from tessera.operators.partials import collect_bounded, stack_vectors, sum_partials
+
+# Bounds on model tables read to the driver.
+MAX_WEIGHTS = 1_000_000
+MAX_MODELS = 10_000
 
 
 def margin(features: Sequence, weights: Sequence[float]) -> Column:
@@ -65,9 +69,9 @@ def weights_from_table(weights: DataFrame, model_name: str) -> list[float]:
     read once. The vector is model-sized; its width is checked against the
     largest index so that a gap is an error instead of a silent zero.
     """
-    rows = (weights.where(F.col("model_name") == F.lit(model_name))
-            .groupBy("feature_index").agg(F.first("weight").alias("weight"))
-            .orderBy("feature_index").collect())
+    rows = collect_bounded(weights.where(F.col("model_name") == F.lit(model_name))
+                           .groupBy("feature_index").agg(F.first("weight").alias("weight"))
+                           .orderBy("feature_index"), MAX_WEIGHTS, f"weights of {model_name!r}")
     if not rows:
         raise ValueError(f"no weights for model {model_name!r}")
     idx = [r["feature_index"] for r in rows]
@@ -80,7 +84,7 @@ def model_names(weights: DataFrame, kind: str | None = None) -> list[tuple[str,
     q = weights.select("model_name", "kind").distinct()
     if kind is not None:
         q = q.where(F.col("kind") == F.lit(kind))
-    return sorted((r["model_name"], r["kind"]) for r in q.collect())
+    return sorted((r["model_name"], r["kind"]) for r in collect_bounded(q, MAX_MODELS, "model list"))
 
 
 def _vectorised(df: DataFrame, vector: str) -> DataFrame:

@@ -80,3 +80,11 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def collect_bounded(df: DataFrame, bound: int, what: str) -> list:
+    """Collect a model-sized result, failing instead of pulling more than ``bound`` rows to the driver."""
+    rows = df.limit(bound + 1).collect()
+    if len(rows) > bound:
+        raise ValueError(f"{what} has more than {bound} rows; it is not a model-sized table")
+    return rows

@@ -22,6 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.partials import collect_bounded
 from tessera.session import path_exists
 
 NODE_COLUMNS = ["node_id", "feature_index", "threshold", "left_id", "right_id", "prediction"]
@@ -36,12 +37,8 @@ def distinct_nodes(nodes: DataFrame, group: str = "model_name") -> DataFrame:
 
 def collect_model_nodes(nodes: DataFrame, group: str = "model_name") -> dict:
     """{model: {node_id: row}} of a node table, after checking that it is model-sized."""
-    table = distinct_nodes(nodes, group)
-    n = table.count()
-    if n > BROADCAST_NODE_LIMIT:
-        raise ValueError(f"node table holds {n} nodes, more than {BROADCAST_NODE_LIMIT}")
     out: dict = {}
-    for r in table.collect():
+    for r in collect_bounded(distinct_nodes(nodes, group), BROADCAST_NODE_LIMIT, "node table"):
         out.setdefault(r[group], {})[r["node_id"]] = r
     return out
 

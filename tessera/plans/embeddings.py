@@ -47,10 +47,11 @@ def embeddings_multinomial_job(spark: SparkSession, root: str, train_fraction: f
 
 def embeddings_kmeans_job(spark: SparkSession, root: str, k: int = 10, seed: int = EMBEDDING_SEED) -> DataFrame:
     """k-means (k = 10) of the embeddings from a seeded random start; label counts per cluster."""
-    vec, _ = embedding_vectors(spark, root)
-    vec = keep(vec)
+    vectors, _ = embedding_vectors(spark, root)
+    vec = keep(vectors)
     res = K.fit_random(vec, k, seed, max_iter=1000, tol=1e-4)
-    counts = (K.assign(vec, res.centres).groupBy("cluster", F.col("label").cast("int").alias("label"))
-              .agg(F.count(F.lit(1)).alias("n")).collect())
     release(vec)
-    return spark.createDataFrame([tuple(r) for r in counts], "cluster int, label int, n bigint")
+    # the centres are literals, so the counts are a plain aggregate over the table
+    return (K.assign(vectors, res.centres)
+            .groupBy("cluster", F.col("label").cast("int").alias("label"))
+            .agg(F.count(F.lit(1)).alias("n")))

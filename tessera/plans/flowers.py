@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.split import split_u
+from tessera.operators.partials import collect_bounded
 from tessera.operators import kmeans as K
 from tessera.operators import tree as TR
 from tessera.plans.models import softmax_report
@@ -47,10 +48,7 @@ def labelled_samples(samples: DataFrame, id_col: str = "sample_id", class_col: s
         cond = cond & F.col(c).isNotNull()
     used = samples.where(cond & F.col(class_col).isNotNull()).withColumn("species", trimmed(class_col)) \
         .where(F.length("species") > 0)
-    names_df = used.select("species").distinct()
-    if names_df.count() > MAX_CLASSES:
-        raise ValueError("too many classes")
-    names = sorted(r[0] for r in names_df.collect())
+    names = sorted(r[0] for r in collect_bounded(used.select("species").distinct(), MAX_CLASSES, "class list"))
     return used.select(id_col, "species", class_index(names, F.col("species")).alias("label"),
                        F.array(*[F.col(c).cast("double") for c in features]).alias("features"))
 

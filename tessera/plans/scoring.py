@@ -20,7 +20,7 @@ from tessera.functions.vectors import dot
 from tessera.operators import kmeans as K
 from tessera.operators import linear as LIN
 from tessera.operators import tree as TR
-from tessera.operators.partials import spread
+from tessera.operators.partials import collect_bounded, spread
 from tessera.operators.prepare import complete_rows
 from tessera.plans.records import rounded_kmeans_vectors
 from tessera.sources.tables import centre_sets, linear_weights, records, tree_nodes
@@ -114,10 +114,8 @@ def linear_model_objective_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- trees
 
 def tree_models(nodes: DataFrame) -> list[str]:
-    names = [r[0] for r in nodes.select("model_name").distinct().collect()]
-    if len(names) > 10_000:
-        raise ValueError("too many tree models for one routing pass")
-    return sorted(names)
+    rows = collect_bounded(nodes.select("model_name").distinct(), 10_000, "tree model list")
+    return sorted(r[0] for r in rows)
 
 
 def tree_predict_job(spark: SparkSession, root: str) -> DataFrame:
