@@ -129,6 +129,64 @@ def lloyd(vectors: DataFrame, start: np.ndarray, max_iter: int = 1000, tol: floa
     return LloydResult(centres=centres, iterations=it, converged=converged, history=history)
 
 
+def _multi_step_fn(centre_sets: list[np.ndarray], vector: str):
+    """Per-batch partials for several centre sets at once: one block per set, as in _step_fn."""
+    fns = [_step_fn(c, vector) for c in centre_sets]
+
+    def per_batch(pdf: pd.DataFrame) -> np.ndarray:
+        return np.concatenate([fn(pdf) for fn in fns])
+
+    return per_batch
+
+
+def lloyd_many(vectors: DataFrame, starts: dict, max_iter: int = 1000, tol: float = 1e-4, vector: str = "v",
+               confirm: bool = False) -> dict:
+    """Run Lloyd from several starts together: every pass over the vectors advances every running set.
+
+    Each set follows exactly the rule of :func:`lloyd` (same stopping test,
+    same empty-cluster rule, same confirmation); sets that have stopped drop
+    out of later passes. Restarts and several given starts therefore cost
+    the scans of the slowest set, not the sum over sets.
+    """
+    state = {}
+    for name, start in starts.items():
+        c = np.asarray(start, dtype=float).copy()
+        state[name] = {"centres": c, "it": 0, "checking": False, "done": False, "converged": False}
+    while True:
+        running = [n for n, st in state.items() if not st["done"] and st["it"] < max_iter]
+        if not running:
+            break
+        sets = [state[n]["centres"] for n in running]
+        sizes = [3 + c.shape[0] + c.size for c in sets]
+        vec = sum_partials(vectors.select(vector), _multi_step_fn(sets, vector), sum(sizes))
+        off = 0
+        for name, size, centres in zip(running, sizes, sets):
+            block = vec[off:off + size]
+            off += size
+            k, d = centres.shape
+            counts = np.round(block[3:3 + k]).astype(np.int64)
+            sums = block[3 + k:].reshape(k, d)
+            new = centres.copy()
+            nonempty = counts > 0
+            new[nonempty] = sums[nonempty] / counts[nonempty][:, None]
+            moved = float(np.max(np.sqrt(((new - centres) ** 2).sum(axis=1)))) if len(new) else 0.0
+            st = state[name]
+            if st["checking"]:
+                st["checking"] = False
+                if moved <= tol:
+                    st["done"] = st["converged"] = True
+                    continue
+            st["it"] += 1
+            st["centres"] = new
+            if moved <= tol:
+                if confirm:
+                    st["checking"] = True
+                else:
+                    st["done"] = st["converged"] = True
+    return {n: LloydResult(centres=st["centres"], iterations=st["it"], converged=st["converged"])
+            for n, st in state.items()}
+
+
 def random_start(vectors: DataFrame, k: int, seed: int, vector: str = "v") -> np.ndarray:
     """k distinct vectors chosen by a seeded hash of their content (copies share a hash)."""
     keyed = vectors.select(F.xxhash64(F.lit(int(seed)), F.col(vector)).alias("h"), F.col(vector).alias("v"))
@@ -174,6 +232,16 @@ def assign(vectors: DataFrame, centres: np.ndarray, vector: str = "v") -> DataFr
             .drop("__near"))
 
 
+def fit_random_many(vectors: DataFrame, k: int, seeds: list[int], max_iter: int = 1000, tol: float = 1e-4,
+                    vector: str = "v") -> dict:
+    """Fits from several seeded random starts sharing every pass; {seed: result}, centres renumbered."""
+    starts = {seed: random_start(vectors, k, seed, vector) for seed in seeds}
+    results = lloyd_many(vectors, starts, max_iter=max_iter, tol=tol, vector=vector, confirm=True)
+    for res in results.values():
+        res.centres = renumber(res.centres)
+    return results
+
+
 def fit_random(vectors: DataFrame, k: int, seed: int, max_iter: int = 1000, tol: float = 1e-4,
                vector: str = "v") -> LloydResult:
     """Lloyd from a seeded random start to a confirmed fixed point; centres renumbered lexicographically."""

@@ -238,12 +238,12 @@ def kmeans_save_load_job(spark: SparkSession, root: str, model_dir: str | None =
 
 
 def kmeans_from_given_start_job(spark: SparkSession, root: str) -> DataFrame:
-    """Lloyd k-means to convergence from every given bank centre set."""
+    """Lloyd k-means to convergence from every given bank centre set, all sets sharing each pass."""
     vec = _vectors(spark, root)
     sets = K.centre_sets_from_table(centre_sets(spark, root), target="bank")
+    results = K.lloyd_many(vec, sets, max_iter=1000, tol=1e-4)
     rows = []
-    for name, start in sets.items():
-        res = K.lloyd(vec, start, max_iter=1000, tol=1e-4)
+    for name, res in results.items():
         step = K.lloyd_step(vec, res.centres)
         for j, c in enumerate(res.centres):
             rows.append((name, j, res.iterations, [float(v) for v in c], int(step.counts[j]), step.wssse))
@@ -273,33 +273,16 @@ def kmeans_iteration_sweep_job(spark: SparkSession, root: str, start_set: str =
 
 
 def kmeans_restarts_job(spark: SparkSession, root: str, n_starts: int = 5, base_seed: int = KMEANS_SEED) -> DataFrame:
-    """Two-cluster k-means from several seeded starts; the fit with least squared cost is kept."""
+    """Two-cluster k-means from several seeded starts run side by side; the fit with least squared cost is kept."""
     vec = _vectors(spark, root)
+    results = K.fit_random_many(vec, 2, [base_seed + i for i in range(n_starts)], max_iter=1000, tol=1e-4)
     best = None
-    for i in range(n_starts):
-        res = fit_kmeans(vec, 2, base_seed + i)
-        step = K.lloyd_step(vec, res.centres)
+    for seed in sorted(results):
+        step = K.lloyd_step(vec, results[seed].centres)
         if best is None or step.wssse < best[1].wssse:
-            best = (res, step)
+            best = (results[seed], step)
     res, step = best
     vec.unpersist()
     rows = [(j, [float(v) for v in c], int(step.counts[j]), step.wssse, n_starts) for j, c in enumerate(res.centres)]
     return spark.createDataFrame(rows, "cluster int, centre array<double>, n_rows bigint, wssse double, "
                                        "n_starts int")
-
-
-def tree_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
-    """Gini importance of each source column in the depth-13 tree fitted on the 70% training records.
-
-    pyspark.ml sums each split's weighted impurity decrease per feature
-    position and normalises the totals to 1. Positions that read the same
-    column (c15 appears twice in the tree preset) are added together.
-    """
-    rows = tree_rows(spark, root)
-    train = spread(rows.where(F.col("u") < F.lit(TRAIN_FRACTIONS["tree"]))).cache()
-    model = TR.fit_tree(train, "x", "label", max_depth=13, num_classes=3)
-    train.unpersist()
-    totals: dict[str, float] = {}
-    for position, column in enumerate(preset_columns("tree")):
-        totals[column] = totals.get(column, 0.0) + float(model.featureImportances[position])
-    return spark.createDataFrame(sorted(totals.items()), "column string, importance double")

@@ -303,3 +303,14 @@ def test_tree_importance_is_a_distribution_over_columns(spark, root):
     rows = md.tree_feature_importance_job(spark, root).collect()
     assert sorted(r.column for r in rows) == sorted(set(preset_columns("tree")))
     assert all(r.importance >= 0 for r in rows) and sum(r.importance for r in rows) == pytest.approx(1.0)
+
+
+def test_shared_passes_match_separate_runs(spark, root):
+    vec = rc.rounded_kmeans_vectors(spark, root).cache()
+    sets = K.centre_sets_from_table(spark.read.parquet(os.path.join(root, "centre_sets.parquet")), target="bank")
+    together = K.lloyd_many(vec, sets, max_iter=1000, tol=1e-4)
+    for name, start in sets.items():
+        alone = K.lloyd(vec, start, max_iter=1000, tol=1e-4)
+        assert together[name].iterations == alone.iterations
+        assert np.allclose(together[name].centres, alone.centres, atol=1e-12)
+    vec.unpersist()
