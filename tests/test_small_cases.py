@@ -228,3 +228,20 @@ def test_utc_truncation_ignores_the_session_zone(spark):
         assert row.m == 1767225600  # 2026-01-01 00:00 UTC
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_load_writes_each_line_to_one_table(spark):
+    import tempfile
+
+    from tessera.plans.lines import load_lines, read_quarantine
+    # landed lines made up for the test
+    good = ",".join(str(i) for i in range(20)) + ",20"
+    rows = [("f.csv", 1, good, "2026-01-01 00:00:00"), ("f.csv", 1, good, "2026-01-01 00:00:00"),
+            ("f.csv", 2, "", "2026-01-01 00:00:00"), ("f.csv", 3, "a,b", "2026-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "file_name string, line_no long, value string, loaded_at string") \
+        .withColumn("loaded_at", F.to_timestamp("loaded_at"))
+    out = tempfile.mkdtemp(prefix="tessera-load-") + "/run"
+    recs = load_lines(df, out).collect()
+    assert [(r.line_no, r.c19, r.label_code) for r in recs] == [(1, 19.0, "20")]
+    q = sorted((r.line_no, r.reason) for r in read_quarantine(spark, out).collect())
+    assert q == [(2, "blank"), (3, "short")]
