@@ -230,15 +230,34 @@ def rounded_kmeans_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
-    """Pearson correlation of every pair of record attributes over the complete records, in one aggregate.
+    """Pearson correlation of every pair of record attributes over the complete records.
 
-    Spark's ``corr`` keeps running co-moments, a buffer of a few numbers per
-    pair, merged across partitions, so 190 pairs cost one scan and one tiny
-    merge. A pair with a constant column has no correlation (null).
+    Two passes: one aggregate for the column means, then one pass in which
+    each task adds the cross-products of its rows' centred values with
+    NumPy, and Spark sums the partial d×d matrices. Centring on the exact
+    means keeps the sums stable when a column's mean dwarfs its spread. A
+    pair with a constant column has no correlation (null).
     """
-    used = records(spark, root).where(_complete(FEATURE_COLUMNS))
-    pairs = [(a, b) for i, a in enumerate(FEATURE_COLUMNS) for b in FEATURE_COLUMNS[i + 1:]]
-    one = used.agg(F.count(F.lit(1)).alias("n"), *[F.corr(a, b).alias(f"{a}_{b}") for a, b in pairs])
-    rows = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col("n").alias("n_rows"),
-                     F.col(f"{a}_{b}").alias("correlation")) for a, b in pairs]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    import numpy as np
+
+    from tessera.operators.partials import stack_vectors, sum_partials
+
+    used = records(spark, root).where(_complete(FEATURE_COLUMNS)).select(
+        F.array(*[F.col(c) for c in FEATURE_COLUMNS]).alias("x"))
+    d = len(FEATURE_COLUMNS)
+    stats = used.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col("x")[i]).alias(f"m{i}") for i in range(d)]).first()
+    n = int(stats["n"])
+    means = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
+
+    def per_batch(pdf):
+        xc = stack_vectors(pdf, "x", d) - means
+        return (xc.T @ xc).ravel()
+
+    cross = sum_partials(used, per_batch, d * d).reshape(d, d) if n else np.zeros((d, d))
+    rows = []
+    for i, a in enumerate(FEATURE_COLUMNS):
+        for j in range(i + 1, d):
+            denom = np.sqrt(cross[i, i] * cross[j, j])
+            corr = float(cross[i, j] / denom) if denom > 0 else None
+            rows.append((a, FEATURE_COLUMNS[j], n, corr))
+    return spark.createDataFrame(rows, "column_a string, column_b string, n_rows bigint, correlation double")
