@@ -52,3 +52,24 @@ def test_text_lines_feed_the_parser(spark):
     _write(root, "in.csv", f"{good},21\n{good},20\r\nshort,line\n")
     parsed = {r.line_no: r.label_code for r in L.parse_records(read_landed_text(spark, root)).collect()}
     assert parsed == {1: "21", 2: "20\r"}
+
+
+def test_cli_runs_a_workflow_from_text_files(spark):
+    import json
+
+    from tessera.cli import main
+
+    root = tempfile.mkdtemp(prefix="tessera-cli-")
+    # landed lines made up for the test: two files, a header, a short line and a carriage return
+    rows = []
+    for i in range(200):
+        label = "21" if (i * 7) % 5 < 2 else "20"
+        rows.append(",".join(str((i * (j + 3)) % 17) for j in range(20)) + "," + label)
+    _write(root, "in/a.csv", "h,h\n" + "\n".join(rows[:120]) + "\n")
+    _write(root, "in/b.csv", "\r\n".join(rows[120:]) + "\r\nshort\n")
+    out = os.path.join(root, "run")
+    main(["kmeans", "--lines-text", os.path.join(root, "in"), "--out", out])
+    summary = [json.loads(line) for name in os.listdir(os.path.join(out, "summary")) if name.endswith(".json")
+               for line in open(os.path.join(out, "summary", name))]
+    assert sum(r["n_rows"] for r in summary) == 200
+    assert os.path.isdir(os.path.join(out, "centres")) and os.path.isdir(os.path.join(out, "quarantine"))
