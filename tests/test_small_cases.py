@@ -245,3 +245,27 @@ def test_load_writes_each_line_to_one_table(spark):
     assert [(r.line_no, r.c19, r.label_code) for r in recs] == [(1, 19.0, "20")]
     q = sorted((r.line_no, r.reason) for r in read_quarantine(spark, out).collect())
     assert q == [(2, "blank"), (3, "short")]
+
+
+def test_partial_sums_agree_across_merge_paths(spark):
+    from tessera.operators import partials
+
+    df = spark.range(0, 3000, numPartitions=300).select(F.array(F.col("id").cast("double"),
+                                                                F.lit(1.0)).alias("x"))
+
+    def per_batch(pdf):
+        x = partials.stack_vectors(pdf, "x", 2)
+        return np.array([x[:, 0].sum(), x[:, 1].sum(), (x[:, 0] ** 2).sum()])
+
+    spark_merged = partials.sum_partials(df, per_batch, 3)  # 300 partitions: Spark adds the partials
+    driver_merged = partials.sum_partials(df.coalesce(4), per_batch, 3)
+    expected = [sum(range(3000)), 3000.0, sum(i * i for i in range(3000))]
+    assert spark_merged.tolist() == pytest.approx(expected) and driver_merged.tolist() == pytest.approx(expected)
+
+
+def test_collect_bounded_refuses_large_tables(spark):
+    from tessera.operators.partials import collect_bounded
+
+    assert len(collect_bounded(spark.range(5), 5, "five rows")) == 5
+    with pytest.raises(ValueError):
+        collect_bounded(spark.range(6), 5, "six rows")
