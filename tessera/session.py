@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job in the library: adaptive execution for
-# runtime re-planning and skew handling, UTC timestamps, no web UI.
+# runtime re-planning and skew handling, UTC timestamps, no web UI, and a
+# state store that spills to disk for the streaming jobs.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +18,9 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.showConsoleProgress": "false",
+    # stream de-duplication keeps one key per distinct line; RocksDB keeps that state off the JVM heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
