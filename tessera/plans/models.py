@@ -303,3 +303,22 @@ def tree_feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
     for position, column in enumerate(preset_columns("tree")):
         totals[column] = totals.get(column, 0.0) + float(model.featureImportances[position])
     return spark.createDataFrame(sorted(totals.items()), "column string, importance double")
+
+
+def kmeans_start_comparison_job(spark: SparkSession, root: str, n_starts: int = 5,
+                                base_seed: int = KMEANS_SEED) -> DataFrame:
+    """How much the start matters: two-cluster k-means from several seeded starts, one row per start.
+
+    The starts run side by side, sharing every pass. Each row gives the steps
+    the start took, its final costs, and whether it is the fit of least
+    squared cost (the one a restart strategy keeps; ties go to the lower seed).
+    """
+    vec = _vectors(spark, root)
+    seeds = [base_seed + i for i in range(n_starts)]
+    results = K.fit_random_many(vec, 2, seeds, max_iter=1000, tol=1e-4)
+    steps = {seed: K.lloyd_step(vec, results[seed].centres) for seed in seeds}
+    vec.unpersist()
+    best = min(seeds, key=lambda s: (steps[s].wssse, s))
+    rows = [(seed, results[seed].iterations, steps[seed].wssse, steps[seed].sum_distance, seed == best)
+            for seed in seeds]
+    return spark.createDataFrame(rows, "seed int, iterations int, wssse double, sum_distance double, kept boolean")

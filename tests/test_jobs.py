@@ -314,3 +314,12 @@ def test_shared_passes_match_separate_runs(spark, root):
         assert together[name].iterations == alone.iterations
         assert np.allclose(together[name].centres, alone.centres, atol=1e-12)
     vec.unpersist()
+
+
+def test_start_comparison_keeps_the_cheapest_fixed_point(spark, root):
+    rows = md.kmeans_start_comparison_job(spark, root).collect()
+    assert len(rows) == 5 and sum(r.kept for r in rows) == 1
+    kept = [r for r in rows if r.kept][0]
+    assert kept.wssse == min(r.wssse for r in rows)
+    restarts = md.kmeans_restarts_job(spark, root).first()
+    assert restarts.wssse == pytest.approx(kept.wssse, rel=1e-12)
