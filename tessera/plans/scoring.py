@@ -58,19 +58,27 @@ def svm_holdout_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def logreg_predict_job(spark: SparkSession, root: str) -> DataFrame:
-    """The 40% test rows scored with each given logistic model: margin, probability, class."""
+    """The 40% test rows scored with each given logistic model: margin, probability, class.
+
+    One scan for all models: each row carries one (model, margin) struct per
+    model in an array, which is exploded.
+    """
     table = linear_weights(spark, root)
-    outs = []
+    cols = preset_columns("logreg")
+    per_model = []
     for name, _ in LIN.model_names(table, kind="logreg"):
-        df = _scored(spark, root, name, "logreg").where(F.col("u") >= F.lit(TRAIN_FRACTIONS["logreg"]))
-        p = LIN.sigmoid(F.col("margin"))
-        outs.append(df.select(F.lit(name).alias("model_name"), "row_id",
-                              label_three_way("label_code").alias("label"), "margin", p.alias("probability"),
-                              LIN.class_from_probability(p).alias("prediction")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        weights = LIN.weights_from_table(table, name)
+        if len(weights) != len(cols):
+            raise ValueError(f"model {name!r} has {len(weights)} weights for {len(cols)} logreg columns")
+        per_model.append(F.struct(F.lit(name).alias("model_name"), dot(cols, weights).alias("margin")))
+    rec = complete_rows(records(spark, root), cols).where(
+        split_u("row_id", seed=SPLIT_SEED) >= F.lit(TRAIN_FRACTIONS["logreg"]))
+    scored = rec.select("row_id", label_three_way("label_code").alias("label"),
+                        F.explode(F.array(*per_model)).alias("m"))
+    p = LIN.sigmoid(F.col("m.margin"))
+    return scored.select(F.col("m.model_name").alias("model_name"), "row_id", "label",
+                         F.col("m.margin").alias("margin"), p.alias("probability"),
+                         LIN.class_from_probability(p).alias("prediction"))
 
 
 def training_error_job(spark: SparkSession, root: str) -> DataFrame:
@@ -87,28 +95,35 @@ def training_error_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def linear_model_objective_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each given linear model's training objective on its preset's training split."""
+    """Each given linear model's training objective on its preset's training split, in one aggregate.
+
+    Every model's loss is a conditional sum over the rows that its preset and
+    split admit, so all models share one scan of the records.
+    """
     table = linear_weights(spark, root)
-    outs = []
-    for name, kind in LIN.model_names(table):
+    rec = records(spark, root).where(is_binary_code("label_code")).withColumn(
+        "u", split_u("row_id", seed=SPLIT_SEED))
+    s_col = F.when(F.col("label_code") == F.lit("21"), F.lit(1.0)).otherwise(F.lit(-1.0))
+    aggs, models = [], []
+    for i, (name, kind) in enumerate(LIN.model_names(table)):
         preset = PRESET_OF_KIND[kind]
+        cols = preset_columns(preset)
         weights = LIN.weights_from_table(table, name)
-        df = _scored(spark, root, name, preset).where(
-            (F.col("u") < F.lit(TRAIN_FRACTIONS[preset])) & is_binary_code("label_code"))
-        s = F.when(F.col("label_code") == F.lit("21"), F.lit(1.0)).otherwise(F.lit(-1.0))
-        sm = s * F.col("margin")
-        if kind == "svm":
-            agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(LIN.hinge(sm)).alias("loss"))
-            objective = F.col("loss") + F.lit(0.5 * float(np.dot(weights, weights)))
-        else:
-            agg = df.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(LIN.logistic_loss(sm)).alias("loss"))
-            objective = F.col("loss")
-        outs.append(agg.select(F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), "n_rows",
-                               objective.alias("objective")))
-    out = outs[0]
-    for o in outs[1:]:
-        out = out.unionByName(o)
-    return out
+        if len(weights) != len(cols):
+            raise ValueError(f"model {name!r} has {len(weights)} weights for {len(cols)} {preset} columns")
+        used = F.col("u") < F.lit(TRAIN_FRACTIONS[preset])
+        for c in dict.fromkeys(cols):
+            used = used & F.col(c).isNotNull()
+        sm = s_col * dot(cols, weights)
+        loss = LIN.hinge(sm) if kind == "svm" else LIN.logistic_loss(sm)
+        penalty = 0.5 * float(np.dot(weights, weights)) if kind == "svm" else 0.0
+        aggs += [F.count_if(used).alias(f"n{i}"), F.avg(F.when(used, loss)).alias(f"l{i}")]
+        models.append((i, name, kind, penalty))
+    one = rec.agg(*aggs)
+    rows = [F.struct(F.lit(name).alias("model_name"), F.lit(kind).alias("kind"), F.col(f"n{i}").alias("n_rows"),
+                     (F.col(f"l{i}") + F.lit(penalty)).alias("objective"))
+            for i, name, kind, penalty in models]
+    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
 # ---------------------------------------------------------------- trees
