@@ -139,6 +139,22 @@ def _multi_step_fn(centre_sets: list[np.ndarray], vector: str):
     return per_batch
 
 
+def lloyd_step_many(vectors: DataFrame, sets: dict, vector: str = "v") -> dict:
+    """:func:`lloyd_step` for several centre sets in one pass over the vectors; {name: StepResult}."""
+    names = list(sets)
+    arrays = [np.asarray(sets[n], dtype=float) for n in names]
+    sizes = [3 + c.shape[0] + c.size for c in arrays]
+    vec = sum_partials(vectors.select(vector), _multi_step_fn(arrays, vector), sum(sizes))
+    out, off = {}, 0
+    for name, c, size in zip(names, arrays, sizes):
+        block = vec[off:off + size]
+        off += size
+        k, d = c.shape
+        out[name] = StepResult(n=int(round(block[0])), wssse=float(block[1]), sum_distance=float(block[2]),
+                               counts=np.round(block[3:3 + k]).astype(np.int64), sums=block[3 + k:].reshape(k, d))
+    return out
+
+
 def lloyd_many(vectors: DataFrame, starts: dict, max_iter: int = 1000, tol: float = 1e-4, vector: str = "v",
                confirm: bool = False) -> dict:
     """Run Lloyd from several starts together: every pass over the vectors advances every running set.

@@ -242,9 +242,10 @@ def kmeans_from_given_start_job(spark: SparkSession, root: str) -> DataFrame:
     vec = _vectors(spark, root)
     sets = K.centre_sets_from_table(centre_sets(spark, root), target="bank")
     results = K.lloyd_many(vec, sets, max_iter=1000, tol=1e-4)
+    final = K.lloyd_step_many(vec, {name: res.centres for name, res in results.items()})
     rows = []
     for name, res in results.items():
-        step = K.lloyd_step(vec, res.centres)
+        step = final[name]
         for j, c in enumerate(res.centres):
             rows.append((name, j, res.iterations, [float(v) for v in c], int(step.counts[j]), step.wssse))
     vec.unpersist()
@@ -276,9 +277,10 @@ def kmeans_restarts_job(spark: SparkSession, root: str, n_starts: int = 5, base_
     """Two-cluster k-means from several seeded starts run side by side; the fit with least squared cost is kept."""
     vec = _vectors(spark, root)
     results = K.fit_random_many(vec, 2, [base_seed + i for i in range(n_starts)], max_iter=1000, tol=1e-4)
+    final = K.lloyd_step_many(vec, {seed: res.centres for seed, res in results.items()})
     best = None
     for seed in sorted(results):
-        step = K.lloyd_step(vec, results[seed].centres)
+        step = final[seed]
         if best is None or step.wssse < best[1].wssse:
             best = (results[seed], step)
     res, step = best
@@ -316,7 +318,7 @@ def kmeans_start_comparison_job(spark: SparkSession, root: str, n_starts: int =
     vec = _vectors(spark, root)
     seeds = [base_seed + i for i in range(n_starts)]
     results = K.fit_random_many(vec, 2, seeds, max_iter=1000, tol=1e-4)
-    steps = {seed: K.lloyd_step(vec, results[seed].centres) for seed in seeds}
+    steps = K.lloyd_step_many(vec, {seed: results[seed].centres for seed in seeds})
     vec.unpersist()
     best = min(seeds, key=lambda s: (steps[s].wssse, s))
     rows = [(seed, results[seed].iterations, steps[seed].wssse, steps[seed].sum_distance, seed == best)

@@ -204,9 +204,11 @@ def cluster_matching_matrix_job(spark: SparkSession, root: str) -> DataFrame:
 def kmeans_refine_job(spark: SparkSession, root: str) -> DataFrame:
     """One Lloyd step from each given centre set: new coordinates and cluster sizes."""
     vec = spread(rounded_kmeans_vectors(spark, root)).cache()
+    sets = _bank_sets(spark, root)
+    steps = K.lloyd_step_many(vec, sets)  # one pass for every set
     rows = []
-    for name, centres in _bank_sets(spark, root).items():
-        step = K.lloyd_step(vec, centres)
+    for name, centres in sets.items():
+        step = steps[name]
         for j in range(len(centres)):
             new = step.sums[j] / step.counts[j] if step.counts[j] > 0 else centres[j]
             for i, v in enumerate(new):
