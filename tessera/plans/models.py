@@ -258,17 +258,15 @@ def kmeans_iteration_sweep_job(spark: SparkSession, root: str, start_set: str =
     """Cost after at most 10, 100, 200 and 1000 Lloyd steps from one given start.
 
     The run to the largest cap keeps every step's centres, so each smaller
-    cap reads its state from the same run instead of starting again.
+    cap reads its state from the same run instead of starting again, and the
+    costs of all caps come from one more pass.
     """
     vec = _vectors(spark, root)
     start = K.centre_sets_from_table(centre_sets(spark, root), target="bank")[start_set]
     res = K.lloyd(vec, start, max_iter=max(caps), tol=1e-4, keep_history=True)
-    rows = []
-    for cap in caps:
-        done = min(cap, res.iterations)
-        centres = res.history[done - 1] if done > 0 else start
-        step = K.lloyd_step(vec, centres)
-        rows.append((int(cap), int(done), step.sum_distance, step.wssse))
+    done = {cap: min(cap, res.iterations) for cap in caps}
+    costs = K.lloyd_step_many(vec, {cap: (res.history[done[cap] - 1] if done[cap] > 0 else start) for cap in caps})
+    rows = [(int(cap), int(done[cap]), costs[cap].sum_distance, costs[cap].wssse) for cap in caps]
     vec.unpersist()
     return spark.createDataFrame(rows, "max_iterations int, iterations int, sum_distance double, wssse double")
 
