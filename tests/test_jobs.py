@@ -223,6 +223,22 @@ def test_workflows_report_consistent_counts(spark, root):
     assert all(r.n_label0 + r.n_label1 == r.n_rows for r in km)
 
 
+def test_kmeans_workflow_restarts_keeps_least_cost_start(spark, root):
+    # the base seed is among the starts, so the kept fit costs no more than the single-start run
+    single = wf.kmeans_workflow_job(spark, root).collect()
+    kept = wf.kmeans_workflow_restarts_job(spark, root, n_starts=3).collect()
+    assert sum(r.n_rows for r in kept) == sum(r.n_rows for r in single)
+    assert all(r.n_label0 + r.n_label1 == r.n_rows for r in kept)
+    total = sum(r.wssse for r in single)
+    assert sum(r.wssse for r in kept) <= total + 1e-9 * max(1.0, total)
+    lines = landed_lines(spark, root)
+    costs = []
+    for seed in (wf.KMEANS_SEED, wf.KMEANS_SEED + 1, wf.KMEANS_SEED + 2):
+        one = wf.kmeans_workflow(spark, lines, tempfile.mkdtemp(prefix="tessera-km-") + "/r", seed=seed).collect()
+        costs.append(sum(r.wssse for r in one))
+    assert sum(r.wssse for r in kept) == pytest.approx(min(costs), rel=1e-9)
+
+
 def test_flagship_matches_known_figures(spark, root):
     row = wf.order_records_logreg_workflow_job(spark, root).first()
     assert row.n_test == 5911
