@@ -25,7 +25,7 @@ import json
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,14 +50,13 @@ def _dist2_left_to_right(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _step_fn(centres: np.ndarray, vector: str):
     k, d = centres.shape
 
-    def per_batch(pdf: pd.DataFrame) -> np.ndarray:
-        x = stack_vectors(pdf, vector, d)
+    def per_batch(batch: pa.RecordBatch) -> np.ndarray:
+        x = stack_vectors(batch, vector, d)
         d2 = _dist2_left_to_right(x, centres)
         nearest = np.argmin(d2, axis=1)  # first minimum: ties go to the lower cluster
         best = d2[np.arange(len(x)), nearest]
         counts = np.bincount(nearest, minlength=k).astype(float)
-        sums = np.zeros((k, d))
-        np.add.at(sums, nearest, x)
+        sums = (nearest[None, :] == np.arange(k)[:, None]).astype(float) @ x
         return np.concatenate([[float(len(x)), best.sum(), np.sqrt(best).sum()], counts, sums.ravel()])
 
     return per_batch
@@ -133,8 +132,8 @@ def _multi_step_fn(centre_sets: list[np.ndarray], vector: str):
     """Per-batch partials for several centre sets at once: one block per set, as in _step_fn."""
     fns = [_step_fn(c, vector) for c in centre_sets]
 
-    def per_batch(pdf: pd.DataFrame) -> np.ndarray:
-        return np.concatenate([fn(pdf) for fn in fns])
+    def per_batch(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([fn(batch) for fn in fns])
 
     return per_batch
 

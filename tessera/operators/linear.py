@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import dot, element_columns
-from tessera.operators.partials import collect_bounded, stack_vectors, sum_partials
+from tessera.operators.partials import collect_bounded, column_values, stack_vectors, sum_partials
 
 # Bounds on model tables read to the driver.
 MAX_WEIGHTS = 1_000_000
@@ -115,9 +115,9 @@ def svm_gradient_descent(df: DataFrame, vector: str, label: str, width: int, ste
     def aggregate(w):
         w = np.asarray(w, dtype=float)
 
-        def per_batch(pdf):
-            x = stack_vectors(pdf, "x", width)
-            s = pdf["s"].to_numpy(dtype=float)
+        def per_batch(batch):
+            x = stack_vectors(batch, "x", width)
+            s = column_values(batch, "s")
             sm = s * (x @ w)
             active = sm < 1.0
             grad = (x[active] * s[active][:, None]).sum(axis=0)

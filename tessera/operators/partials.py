@@ -1,12 +1,11 @@
 """Summing per-batch NumPy partials with Spark.
 
 Iterative fits need a handful of sums over every row at each step. Each task
-computes the partial sums of its Arrow batches with NumPy and emits one array
-for its partition. With a bounded number of partitions the driver adds those
-arrays, as ``RDD.aggregate`` does. With many partitions Spark adds them
-position by position in a small grouped aggregate, so only one vector reaches
-the driver. The function and its parameters travel in the task closure, so
-the physical plan is identical on every step and no code is generated again.
+computes the partial sums of its Arrow batches with NumPy and emits one packed
+vector for its partition. A fixed number of tasks then add those vectors
+whole, and the driver adds the few results. The function and its parameters
+travel in the task closure, so the physical plan is identical on every step
+and no code is generated again.
 """
 
 from __future__ import annotations
@@ -14,58 +13,62 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def batch_partials(per_batch: Callable[[pd.DataFrame], np.ndarray]):
-    """Wrap a pandas-batch → vector function as a mapInPandas function.
+# Tasks that add the per-partition vectors. Each reads its share one vector at a
+# time, so the Spark driver always receives this many vectors, whatever the
+# number of partitions.
+MERGE_TASKS = 8
 
-    The partials of all batches of a partition are added in the task, so each
-    partition emits a single array.
-    """
 
-    def run(batches: Iterator[pd.DataFrame]):
+def _added(per_batch: Callable[[pa.RecordBatch], np.ndarray]):
+    """A mapInArrow function that adds ``per_batch`` over a partition and emits one packed vector."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
-            part = np.asarray(per_batch(pdf), dtype=float)
-            total = part if total is None else total + part
+            part = np.asarray(per_batch(batch), dtype=np.float64)
+            total = part.copy() if total is None else total + part
         if total is not None:
-            yield pd.DataFrame({"v": [total.tolist()]})
+            yield pa.RecordBatch.from_pydict({"v": pa.array([total.tobytes()], pa.binary())})
 
     return run
 
 
-# Up to this many partitions, the per-partition partial vectors are added on the
-# driver (as RDD.aggregate does); beyond it, Spark adds them in a grouped
-# aggregate so the driver never receives more than one vector.
-DRIVER_MERGE_PARTITIONS = 256
+def _unpacked(batch: pa.RecordBatch) -> np.ndarray:
+    return np.sum([np.frombuffer(v.as_py(), dtype=np.float64) for v in batch.column(0)], axis=0)
+
 
+def sum_partials(df: DataFrame, per_batch: Callable[[pa.RecordBatch], np.ndarray], length: int) -> np.ndarray:
+    """Element-wise sum over all Arrow batches of ``per_batch(batch)``, a vector of ``length`` numbers.
 
-def sum_partials(df: DataFrame, per_batch: Callable[[pd.DataFrame], np.ndarray], length: int) -> np.ndarray:
-    """Element-wise sum over all batches of ``per_batch(batch)``, a vector of ``length`` numbers."""
-    partials = df.mapInPandas(batch_partials(per_batch), "v array<double>")
+    Every partition is summed in its task, a fixed number of tasks add those
+    vectors, and the Spark driver adds their results. An input without rows
+    gives zeros.
+    """
+    merged = (df.mapInArrow(_added(per_batch), "v binary").repartition(MERGE_TASKS)
+              .mapInArrow(_added(_unpacked), "v binary"))
     out = np.zeros(length)
-    if df.rdd.getNumPartitions() <= DRIVER_MERGE_PARTITIONS:
-        for r in partials.collect():
-            out += np.asarray(r["v"], dtype=float)
-    else:
-        rows = (partials.select(F.posexplode("v").alias("pos", "val"))
-                .groupBy("pos").agg(F.sum("val").alias("val"))
-                .collect())
-        for r in rows:
-            out[r["pos"]] = r["val"]
+    for row in merged.collect():
+        out += np.frombuffer(row["v"], dtype=np.float64)
     if not np.all(np.isfinite(out)):
         raise ValueError("the rows hold missing or non-finite values; select complete rows before fitting")
     return out
 
 
-def stack_vectors(pdf: pd.DataFrame, column: str, width: int) -> np.ndarray:
-    """(rows × width) float matrix from an array column of a pandas batch."""
-    return np.stack(pdf[column].to_numpy()).astype(float).reshape(len(pdf), width)
+def stack_vectors(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
+    """(rows × width) float matrix over the flat values of an array column, without a Python object per row."""
+    values = batch.column(column).flatten()
+    return values.to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(batch.num_rows, width)
+
+
+def column_values(batch: pa.RecordBatch, column: str) -> np.ndarray:
+    """A numeric column of an Arrow batch as a NumPy array."""
+    return batch.column(column).to_numpy(zero_copy_only=False)
 
 
 def spread(df: DataFrame) -> DataFrame:

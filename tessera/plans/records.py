@@ -249,8 +249,8 @@ def feature_correlation_job(spark: SparkSession, root: str) -> DataFrame:
     n = int(stats["n"])
     means = np.array([stats[f"m{i}"] or 0.0 for i in range(d)])
 
-    def per_batch(pdf):
-        xc = stack_vectors(pdf, "x", d) - means
+    def per_batch(batch):
+        xc = stack_vectors(batch, "x", d) - means
         return (xc.T @ xc).ravel()
 
     cross = sum_partials(used, per_batch, d * d).reshape(d, d) if n else np.zeros((d, d))

@@ -1,86 +1,17 @@
-"""Shared fixtures: one local Spark session, the test-data folders and DuckDB views over them."""
+"""Shared fixture: one local Spark session."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from tessera.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str) -> str:
-    return os.path.join(data_root(), sf)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tessera-tests", shuffle_partitions=8)
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
     session.stop()
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(root):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, name)}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, dt.datetime) and v.tzinfo is not None:
-        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return v.item()
-    return v
-
-
-def _sort_key(row):
-    out = []
-    for v in row:
-        if v is None:
-            out.append((0, ""))
-        elif isinstance(v, float):
-            out.append((1, round(v, 6)))
-        elif isinstance(v, (int, bool)):
-            out.append((1, float(v)))
-        elif isinstance(v, tuple):
-            out.append((2, str(tuple(round(x, 6) if isinstance(x, float) else x for x in v))))
-        else:
-            out.append((3, str(v)))
-    return tuple(out)
-
-
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, tuple) or isinstance(b, tuple):
-        return isinstance(a, tuple) and isinstance(b, tuple) and len(a) == len(b) and all(
-            _close(x, y, rel, abs_) for x, y in zip(a, b))
-    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
-        if isinstance(a, float) and math.isnan(a):
-            return isinstance(b, float) and math.isnan(b)
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
-    return a == b
-
-
-def assert_same_rows(spark_rows, spark_cols, duck_rows, duck_cols, rel=1e-9, abs_=1e-9):
-    assert list(spark_cols) == list(duck_cols), f"columns differ: {spark_cols} vs {duck_cols}"
-    left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
-    right = sorted((tuple(_norm(v) for v in r) for r in duck_rows), key=_sort_key)
-    assert len(left) == len(right), f"{len(left)} rows vs {len(right)} reference rows"
-    for i, (a, b) in enumerate(zip(left, right)):
-        assert all(_close(x, y, rel, abs_) for x, y in zip(a, b)), f"row {i} differs:\n{a}\n{b}"

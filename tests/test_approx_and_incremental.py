@@ -13,7 +13,7 @@ from tessera.functions.presets import FEATURE_COLUMNS, distinct_columns
 from tessera.plans import records as rc
 from tessera.streaming import jobs as st
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 
 def _con(root):

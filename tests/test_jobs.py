@@ -20,7 +20,7 @@ from tessera.sources import lines as L
 from tessera.sources.tables import landed_lines
 from tessera.streaming import jobs as st
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 ROOT = "sf0.01"
 

@@ -10,7 +10,7 @@ from tessera.plans import scoring as sc
 from tessera.sources import lines as L
 from tessera.sources.tables import landed_lines
 
-from conftest import sf_dir
+from table_checks import sf_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 

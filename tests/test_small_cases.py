@@ -247,20 +247,20 @@ def test_load_writes_each_line_to_one_table(spark):
     assert q == [(2, "blank"), (3, "short")]
 
 
-def test_partial_sums_agree_across_merge_paths(spark):
+def test_partial_sums_do_not_depend_on_the_partition_count(spark):
     from tessera.operators import partials
 
     df = spark.range(0, 3000, numPartitions=300).select(F.array(F.col("id").cast("double"),
                                                                 F.lit(1.0)).alias("x"))
 
-    def per_batch(pdf):
-        x = partials.stack_vectors(pdf, "x", 2)
+    def per_batch(batch):
+        x = partials.stack_vectors(batch, "x", 2)
         return np.array([x[:, 0].sum(), x[:, 1].sum(), (x[:, 0] ** 2).sum()])
 
-    spark_merged = partials.sum_partials(df, per_batch, 3)  # 300 partitions: Spark adds the partials
-    driver_merged = partials.sum_partials(df.coalesce(4), per_batch, 3)
     expected = [sum(range(3000)), 3000.0, sum(i * i for i in range(3000))]
-    assert spark_merged.tolist() == pytest.approx(expected) and driver_merged.tolist() == pytest.approx(expected)
+    for parts in (df, df.coalesce(4), df.coalesce(1)):
+        assert partials.sum_partials(parts, per_batch, 3).tolist() == pytest.approx(expected)
+    assert partials.sum_partials(df.where("x[1] < 0"), per_batch, 3).tolist() == [0.0, 0.0, 0.0]
 
 
 def test_collect_bounded_refuses_large_tables(spark):
