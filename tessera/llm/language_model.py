@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from itertools import chain, repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +56,23 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select(whole_text().alias("text")).mapInArrow(run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def frequent_words(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The end mark, then the most frequent words in falling order of ``c``, at most ``most`` of them.
+
+    A histogram of log counts gives the count above which so few words lie, so
+    no task and no driver ever holds more rows than that.
+    """
+    level = F.floor(16 * F.log2("c"))
+    cut, held = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), key=lambda r: -r["level"]):
+        held += row["count"]
+        if held > most:
+            break
+        cut = row["level"]
+    chosen = counts.where((F.col("word") == END) | (level >= cut if cut is not None else F.lit(False))).toPandas()
+    return chosen.assign(other=chosen["word"] != END).sort_values(["other", "c", "word"], ascending=[True, False, True])
+
+
 @dataclass
 class Lexicon:
     """What a task needs to turn words into symbols: frequent words with their counts, and totals."""
@@ -72,7 +90,7 @@ class Lexicon:
     @classmethod
     def of(cls, counts: DataFrame) -> Lexicon:
         n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy((F.col("word") == END).desc(), F.desc("c"), "word").limit(SHIPPED_WORDS).toPandas()
+        top = frequent_words(counts, SHIPPED_WORDS)
         words = top["word"].tolist()
         frequent = top["c"].to_numpy(dtype=np.float64)
         by_ending = counts.groupBy(F.pmod(F.crc32(F.expr("right(word, 3)").cast("binary")), F.lit(ENDINGS)).alias("e")).agg(
