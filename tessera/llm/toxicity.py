@@ -158,14 +158,26 @@ def fit(docs: DataFrame, marks: DataFrame, sample_rows: int = SAMPLE_ROWS, vocab
     model.weights = np.zeros(v)
     if not v:
         return model
-    rows = spread(sample).persist()
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = model.features(b.column("text").to_pylist())
+            grade = severity_grades(x, b.column("toxic").to_numpy(zero_copy_only=False))
+            held = [np.flatnonzero(row) for row in x]
+            yield pa.RecordBatch.from_pydict({
+                "grade": pa.array(grade, pa.int32()), "at": pa.array(held, pa.list_(pa.int32())),
+                "x": pa.array([row[i] for row, i in zip(x, held)], pa.list_(pa.float64()))})
+
+    rows = spread(written(sample.mapInArrow(described, "grade int, at array<int>, x array<double>"), "toxicity-features")).persist()
     params = np.concatenate([np.zeros(v), [2.0, 3.0, 4.0]])
     penalty = np.concatenate([np.full(v, PENALTY), np.full(k, 1e-3)])
 
     def terms(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         def of_batch(b: pa.RecordBatch) -> np.ndarray:
-            x = model.features(b.column("text").to_pylist())
-            grade = severity_grades(x, b.column("toxic").to_numpy(zero_copy_only=False))
+            x = np.zeros((b.num_rows, v))
+            row = np.repeat(np.arange(b.num_rows), b.column("at").value_lengths().to_numpy())
+            x[row, b.column("at").flatten().to_numpy()] = b.column("x").flatten().to_numpy()
+            grade = b.column("grade").to_numpy()
             value, grad, hess = loss_terms(x, grade, at)
             return np.concatenate([[value], grad, hess.ravel()])
 
