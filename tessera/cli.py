@@ -17,15 +17,15 @@ import argparse
 from tessera.plans import lines as ln
 from tessera.plans import workflows as wf
 from tessera.session import build_session
-from tessera.sources.tables import landed_lines
+from tessera.sources.tables import landed_lines, save_mode
 from tessera.sources.text import read_landed_text
 
 WORKFLOWS = {
     "svm": lambda spark, lines, out, overwrite: wf.svm_workflow(spark, lines, out, overwrite=overwrite),
     "tree": lambda spark, lines, out, overwrite: wf.tree_workflow(spark, lines, out, overwrite=overwrite),
-    "logreg": lambda spark, lines, out, overwrite: wf.logreg_workflow(spark, lines, out),
-    "kmeans": lambda spark, lines, out, overwrite: wf.kmeans_workflow(spark, lines, out),
-    "load": lambda spark, lines, out, overwrite: ln.load_lines(lines, out),
+    "logreg": lambda spark, lines, out, overwrite: wf.logreg_workflow(spark, lines, out, overwrite=overwrite),
+    "kmeans": lambda spark, lines, out, overwrite: wf.kmeans_workflow(spark, lines, out, overwrite=overwrite),
+    "load": lambda spark, lines, out, overwrite: ln.load_lines(lines, out, overwrite=overwrite),
 }
 
 
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     source.add_argument("--lines-table", help="folder holding bank_lines.parquet")
     source.add_argument("--lines-text", help="folder of landed headerless CSV files")
     parser.add_argument("--out", required=True, help="output folder for this run")
-    parser.add_argument("--overwrite", action="store_true", help="replace a saved model at the output path")
+    parser.add_argument("--overwrite", action="store_true", help="replace an earlier run's outputs in the output folder")
     parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> None:
              else read_landed_text(spark, args.lines_text))
     summary = WORKFLOWS[args.workflow](spark, lines, args.out.rstrip("/"), args.overwrite)
     if args.workflow != "load":
-        summary.coalesce(1).write.mode("errorifexists").json(f"{args.out.rstrip('/')}/summary")
+        summary.coalesce(1).write.mode(save_mode(args.overwrite)).json(f"{args.out.rstrip('/')}/summary")
     summary.show(truncate=False)
 
 

@@ -131,8 +131,8 @@ def route(rows: DataFrame, nodes: DataFrame, features: str, group: str = "model_
     spark = rows.sparkSession
     models = collect_model_nodes(nodes, group)
     depth = max((max(node_depths(m).values(), default=0) for m in models.values()), default=0)
-    table = routing_table(spark, models, group)
-    small = F.broadcast(table) if table.count() <= BROADCAST_NODE_LIMIT else table
+    # collect_model_nodes has checked the number of nodes
+    small = F.broadcast(routing_table(spark, models, group))
     step_nodes = small.select(group, F.col("node_id").alias("__node"),
                               F.col("feature_index").alias("__f"), F.col("threshold").alias("__t"),
                               F.col("left_id").alias("__l"), F.col("right_id").alias("__r"))

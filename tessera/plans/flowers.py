@@ -70,7 +70,7 @@ def flower_tree_workflow(spark: SparkSession, root: str, out_dir: str, overwrite
     n_classes = pts.select("label").distinct().count()
     model = TR.fit_tree(train, "features", "label", max_depth=13, num_classes=n_classes)
     TR.save_tree(spark, model, f"{out_dir}/model", overwrite=overwrite)
-    n_test, acc = confusion_and_accuracy(TR.score_tree(model, test, "features"), f"{out_dir}/confusion")
+    n_test, acc = confusion_and_accuracy(TR.score_tree(model, test, "features"), f"{out_dir}/confusion", overwrite)
     counts = pts.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("u") < 0.7).alias("n_train")).first()
     release(pts)
     return spark.createDataFrame([(counts["n"], counts["n_train"], n_test, int(n_classes), int(model.depth),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import label_binary, label_for, label_three_way
+from tessera.functions.numbers import parse_number
 from tessera.functions.presets import (FEATURE_COLUMNS, PRESET_LABELS, PRESETS, SPLIT_SEED, TRAIN_FRACTIONS,
                                        distinct_columns, preset_columns)
 from tessera.functions.split import split_u
@@ -19,6 +20,7 @@ from tessera.operators import prepare
 from tessera.session import path_exists, run_folder
 from tessera.sources import lines as L
 from tessera.sources.tables import landed_lines, records
+from tessera.sources.text import read_landed_text
 
 
 def label_three_way_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +136,29 @@ def export_rows_job(spark: SparkSession, root: str, out_dir: str | None = None)
     return export_labeled_points(pts, out_dir or run_folder(spark, "labeled-points"))
 
 
+def records_through_text(rec: DataFrame, out_dir: str) -> DataFrame:
+    """Write records as headerless comma-separated text under ``out_dir`` and read them back typed.
+
+    A line holds c0..c19, the outcome code and the row id; a null is an empty
+    field. Codes with a comma or a line end do not fit the format: their rows
+    go to ``<out_dir>/quarantine``. Read back, a null code is the empty string,
+    and attributes that are not finite numbers are null.
+    """
+    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in [*FEATURE_COLUMNS, "label_code", "row_id"]]
+    fits = ~F.coalesce(F.col("label_code"), F.lit("")).rlike("[,\n\r]")
+    rec.where(~fits).write.parquet(f"{out_dir}/quarantine")
+    rec.where(fits).select(F.concat_ws(",", *fields).alias("value")).write.text(f"{out_dir}/lines")
+    field = F.split("value", ",", -1)
+    return read_landed_text(rec.sparkSession, f"{out_dir}/lines").select(
+        field[21].cast("bigint").alias("row_id"), *[parse_number(field[i]).alias(c) for i, c in enumerate(FEATURE_COLUMNS)],
+        field[20].alias("label_code"))
+
+
+def scan_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """The records after a round trip through headerless text files."""
+    return records_through_text(records(spark, root), run_folder(spark, "record-text"))
+
+
 def feature_null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     """Null, non-null and empty-string counts of every record column, in one aggregate."""
     rec = records(spark, root)

@@ -13,6 +13,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def save_mode(overwrite: bool) -> str:
+    """Writer mode of a run's outputs: an existing one is replaced only when asked."""
+    return "overwrite" if overwrite else "errorifexists"
+
+
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     if columns is not None:

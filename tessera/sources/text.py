@@ -6,9 +6,9 @@ read by one task, sequentially, so its rows are contiguous and in file order,
 and ``monotonically_increasing_id`` numbers them in that order. A small
 aggregate, with one row per (file, block) rather than per line, gives each
 block's line count, its first id and, through a running sum per file, the
-number of lines in the file's earlier blocks. Joining that back (broadcast
-when the block count is under a checked bound) numbers every line without
-shuffling the lines themselves.
+number of lines in the file's earlier blocks. Joining that back numbers every
+line; Spark broadcasts the block table where its size in bytes allows that, and
+then the lines themselves are not shuffled.
 
 Only ``\n`` ends a line, so a file with ``\r\n`` endings keeps the ``\r``
 at the end of each value. Hadoop's line reader drops a UTF-8 byte-order mark
@@ -21,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-BROADCAST_BLOCK_LIMIT = 1_000_000
-
 
 def read_landed_text(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """(file_name, line_no, value, loaded_at) for every line of the text files under ``path``.
@@ -42,10 +40,8 @@ def read_landed_text(spark: SparkSession, path: str, base: str | None = None) ->
               .withColumn("before", F.coalesce(
                   F.sum("n").over(Window.partitionBy("file_path").orderBy("block_start")
                                   .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .select("file_path", "block_start", "first_order", "before")
-              .cache())
-    side = F.broadcast(blocks) if blocks.count() <= BROADCAST_BLOCK_LIMIT else blocks
-    numbered = raw.join(side, ["file_path", "block_start"])
+              .select("file_path", "block_start", "first_order", "before"))
+    numbered = raw.join(blocks, ["file_path", "block_start"])
     line_no = F.col("before") + (F.col("row_order") - F.col("first_order")) + F.lit(1)
     prefix = _qualified(spark, base or path)
     name = F.regexp_replace(F.col("file_path"), "^" + _escape(prefix.rstrip("/")) + "/?", "")
