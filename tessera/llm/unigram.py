@@ -12,7 +12,7 @@ import math
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -81,6 +81,8 @@ class Vocabulary:
     trie: DoubleArray
     byte_ids: list[int]
     unknown: float
+    # splits that this worker process has already found
+    known: dict[str, list[int]] = field(default_factory=dict)
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
@@ -158,6 +160,8 @@ class Vocabulary:
 
 
 WORD = re.compile(" +[^ ]*")
+# A worker that remembers more words than this starts over, so its memory stays bounded.
+MOST_WORDS = 200_000
 
 
 def encode(docs: DataFrame, vocabulary, columns: str) -> DataFrame:
@@ -165,14 +169,17 @@ def encode(docs: DataFrame, vocabulary, columns: str) -> DataFrame:
 
     ``vocabulary`` is a broadcast :class:`Vocabulary`. An empty text has no
     pieces. No piece spans a marker after other characters, so words are split
-    one by one, each distinct word of a batch once.
+    one by one, and a worker remembers the splits of words it has met.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
         for b in batches:
             split = [WORD.findall(" " + t) if t else [] for t in b.column("text").to_pylist()]
-            known = {w: v.best_split(w) for w in set(chain.from_iterable(split))}
+            if len(v.known) > MOST_WORDS:
+                v.known.clear()
+            known = v.known
+            known.update((w, v.best_split(w)) for w in set(chain.from_iterable(split)).difference(known))
             ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, s)), np.int32) for s in split]
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int32), *ids])
