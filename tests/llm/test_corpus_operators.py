@@ -85,19 +85,48 @@ def similarity(a: str, b: str) -> float:
     return 1.0 if not x and not y else (x & y).total() / (x | y).total()
 
 
-def test_near_copies_match_brute_force(docs, none):
-    texts = texts_of(docs)
+def classes_by_brute_force(texts: dict[int, str]) -> dict[int, int]:
     label = {i: i for i in texts}
     for a, b in itertools.combinations(texts, 2):
         if similarity(texts[a], texts[b]) >= 0.8:
             low, high = sorted((label[a], label[b]))
             label = {i: low if c == high else c for i, c in label.items()}
+    return label
+
+
+def test_near_copies_match_brute_force(docs, none):
+    label = classes_by_brute_force(texts_of(docs))
     got = near_dedup.near_copies(docs).collect()
     assert {r["doc_id"]: r["class_id"] for r in got} == label
     assert all(r["kept"] == (r["doc_id"] == r["class_id"]) for r in got)
     assert near_dedup.near_copies(none).count() == 0
 
 
+def test_near_copies_follow_chains_of_edits(spark):
+    # every text of a chain changes one more word, so its ends are linked only through the texts between
+    rng = random.Random(8)
+    rows = []
+    for _ in range(6):
+        words = [word(rng) for _ in range(150)]
+        for step in range(14):
+            rows.append((len(rows), " ".join(words)))
+            words[step * 10 + 5] = f"edit{step}"
+    rng.shuffle(rows)
+    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == classes_by_brute_force(dict(rows))
+
+
+def test_pairs_between_classes_leave_out_linked_documents(spark):
+    rng = random.Random(9)
+    base = [word(rng) for _ in range(200)]
+    rows = [(i, " ".join(base[:i * 40] + ["edit"] + base[i * 40:])) for i in range(4)]
+    signs = near_dedup.signed(spark.createDataFrame(rows, "doc_id long, text string")).persist()
+    shared = signs.select("doc_id", "runs", near_dedup.F.explode("bands").alias("band"))
+    classes = spark.createDataFrame([(0, 0), (1, 0), (2, 2), (3, 2)], "doc_id long, class_id long")
+    pairs = near_dedup.pairs_between_classes(shared, classes, signs.select("doc_id", "sketch"))
+    assert sorted(map(tuple, pairs.collect())) == [(0, 2), (0, 3), (1, 2), (1, 3)]
+
+
 def test_signatures_estimate_weighted_similarity():
     doc = np.repeat([0, 1], [300, 300])
     region = near_dedup.mix(np.concatenate([np.arange(300), np.arange(60, 360)]), 5)
@@ -203,6 +232,16 @@ def test_pieces_have_the_best_score_and_decode_to_the_text():
             assert total(ids) == pytest.approx(total(library.encode(text)), rel=1e-5)
 
 
+def test_words_split_together_as_they_do_singly():
+    own = unigram.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rng = random.Random(4)
+    words = ["", " ", " \0x", *("".join(rng.choice("abestin' \n\tÄéßТ世0,.😀srell") for _ in range(rng.randint(1, 30))) for _ in range(500))]
+    ids, sizes = own.best_splits(words)
+    ends = np.cumsum(sizes)
+    assert all(np.array_equal(ids[e - n:e], own.best_split(w)) for w, n, e in zip(words, sizes, ends))
+    assert [len(x) for x in own.best_splits([])] == [0, 0]
+
+
 def test_fingerprints_match_plain_winnowing(spark):
     rng = random.Random(8)
     texts = ["", "a b", " ".join(word(rng) for _ in range(90)), " ".join(["same"] * 70), " ".join(word(rng) for _ in range(12))]
