@@ -27,6 +27,14 @@ MARK = "▁"
 NORMAL, BYTE, UNIGRAM = 1, 6, 1
 # A character without a piece scores this much less than the worst piece.
 UNKNOWN_PENALTY = 10.0
+# Words up to this many characters are split together, longer ones singly.
+SHORT = 1000
+# Documents whose words are split together.
+SLICE = 1000
+
+
+# Bytes of a UTF-8 character by its first byte.
+CHAR_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 
 
 class DoubleArray:
@@ -46,7 +54,6 @@ class DoubleArray:
             values[node] = value
         size = 2 * len(children) + 512
         self.base, self.check, self.value = [0] * size, [-1] * size, [-1] * size
-        self.check[0] = 0
         # a family of children takes new room at the end; single children fill the gaps that families leave
         free, end, queue = 257, 257, [(0, 0)]
         for node, slot in queue:
@@ -63,6 +70,7 @@ class DoubleArray:
             for byte, child in children[node].items():
                 self.check[base + byte] = slot
                 queue.append((child, base + byte))
+        self.base, self.check, self.value = (np.array(x, dtype=np.int32) for x in (self.base, self.check, self.value))
 
     def _grow(self, base: int) -> None:
         if base + 512 >= len(self.check):
@@ -101,21 +109,21 @@ class Vocabulary:
                 scores[i] = float(np.float32(-math.log(rank + 1) - total))
         pieces = [p.piece for p in proto.pieces]
         byte_ids = [i for i, k in enumerate(kinds) if k == BYTE]
-        if len(byte_ids) != 256 or any(MARK in pieces[i].lstrip(MARK) for i in normal):
-            raise ValueError("the model needs all byte pieces, and markers only at the start of a piece")
+        if len(byte_ids) != 256 or any(MARK in pieces[i].lstrip(MARK) or "\0" in pieces[i] for i in normal):
+            raise ValueError("the model needs all byte pieces, markers only at the start of a piece, and no piece with a null character")
         return cls(pieces, scores, DoubleArray({pieces[i].encode(): i for i in normal}), byte_ids,
                    min(scores[i] for i in normal) - UNKNOWN_PENALTY)
 
-    def best_split(self, word: str) -> list[int]:
+    def best_split(self, word: str) -> np.ndarray:
         """Piece ids of the split of ``word`` with the largest total score; the earlier start wins ties.
 
         Spaces are read as markers. A marker that the text itself holds is
         spelled in bytes, so that it does not come back as a space.
         """
         if MARK in word:
-            own = [self.byte_ids[b] for b in MARK.encode()]
+            own = np.array([self.byte_ids[b] for b in MARK.encode()], np.int32)
             first, *rest = (self.best_split(part) for part in word.split(MARK))
-            return first + [i for part in rest for i in own + part]
+            return np.concatenate([first, *(x for part in rest for x in (own, part))])
         raw = word.replace(" ", MARK).encode("utf-8", "replace")
         n = len(raw)
         base, check, value, scores = self.trie.base, self.trie.check, self.trie.value, self.scores
@@ -123,12 +131,11 @@ class Vocabulary:
         best[0] = 0.0
         start = 0
         while start < n:
-            lead = raw[start]
-            char = 1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4
+            char = int(CHAR_BYTES[raw[start]])
             here, slot, whole = best[start], 0, False
             for end in range(start, n):
                 child = base[slot] + raw[end]
-                if check[child] != slot or not child:
+                if check[child] != slot:
                     break
                 slot = child
                 piece = value[slot]
@@ -143,7 +150,66 @@ class Vocabulary:
         while at:
             out.append([ids[at]] if ids[at] >= 0 else [self.byte_ids[b] for b in raw[back[at]:at]])
             at = back[at]
-        return list(chain.from_iterable(reversed(out)))
+        return np.fromiter(chain.from_iterable(reversed(out)), np.int32)
+
+    def best_splits(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The piece ids of all ``words``, one after another, and how many each has: :meth:`best_split` for many words.
+
+        All words lie in one byte array, with a null byte after each, where no
+        piece goes on. The trie is walked from every character at once. The
+        search then takes one character position of all words after another.
+        Words must not hold markers of their own.
+        """
+        coded = [w.replace(" ", MARK).encode("utf-8", "replace") for w in words]
+        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
+        raw = np.frombuffer(b"\0".join([*coded, b""]), np.uint8)
+        ends = np.cumsum(sizes + 1) - 1
+        first = ends - sizes
+        depth = np.arange(len(raw)) - np.repeat(first, sizes + 1)
+        lead = (raw & 0xC0) != 0x80
+        lead[ends] = False
+        starts = np.flatnonzero(lead)
+
+        base, check, value = self.trie.base, self.trie.check, self.trie.value
+        whole = np.zeros(len(raw), dtype=bool)
+        origin, at, slot, edges = starts, starts, np.zeros(len(starts), np.int32), []
+        while len(origin):
+            child = base[slot] + raw[at]
+            fits = check[child] == slot
+            origin, at, slot = origin[fits], at[fits] + 1, child[fits]
+            piece = value[slot]
+            hit = piece >= 0
+            edges.append((origin[hit], at[hit], piece[hit]))
+            whole[origin[hit & (at == origin + CHAR_BYTES[raw[origin]])]] = True
+        lone = starts[~whole[starts]]
+        edges.append((lone, lone + CHAR_BYTES[raw[lone]], np.full(len(lone), -1, np.int32)))
+        origin, at, piece = (np.concatenate(x) for x in zip(*edges))
+        order = np.argsort(depth[origin].astype(np.uint16), kind="stable")
+        origin, at, piece = origin[order], at[order], piece[order]
+        gain = np.append(self.scores, self.unknown)[piece]
+
+        best, back, ids = np.full(len(raw), -np.inf), np.zeros(len(raw), np.int64), np.full(len(raw), -1, np.int32)
+        best[first] = 0.0
+        cuts = np.searchsorted(depth[origin], np.arange(depth.max(initial=0) + 2))
+        for low, high in zip(cuts, cuts[1:]):
+            o, to = origin[low:high], at[low:high]
+            total = best[o] + gain[low:high]
+            better = total > best[to]
+            to = to[better]
+            best[to], back[to], ids[to] = total[better], o[better], piece[low:high][better]
+
+        chosen = np.zeros(len(raw), dtype=bool)
+        at = ends[sizes > 0]
+        while len(at):
+            chosen[at] = True
+            at = back[at]
+            at = at[depth[at] > 0]
+        at = np.flatnonzero(chosen)
+        width = np.where(ids[at] < 0, at - back[at], 1)
+        out = np.repeat(ids[at], width)
+        byte = np.repeat(back[at] - np.cumsum(width) + width, width) + np.arange(len(out))
+        out = np.where(out < 0, np.array(self.byte_ids, np.int32)[raw[byte]], out)
+        return out, np.bincount(np.searchsorted(ends, at), weights=width, minlength=len(words)).astype(np.int64)
 
     def decode(self, ids: list[int], plain: list[bytes]) -> str:
         text = b"".join(map(plain.__getitem__, ids)).decode("utf-8", "replace")
@@ -165,17 +231,26 @@ def encode(docs: DataFrame, vocabulary, columns: str) -> DataFrame:
 
     ``vocabulary`` is a broadcast :class:`Vocabulary`. An empty text has no
     pieces. No piece spans a marker after other characters, so words are split
-    one by one, each distinct word of a batch once.
+    one by one, each distinct word of a slice of documents once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
-        for b in batches:
+        for b in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             split = [WORD.findall(" " + t) if t else [] for t in b.column("text").to_pylist()]
-            known = {w: v.best_split(w) for w in set(chain.from_iterable(split))}
-            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, s)), np.int32) for s in split]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = np.concatenate([np.zeros(0, np.int32), *ids])
+            words = set(chain.from_iterable(split))
+            single = [w for w in words if len(w) > SHORT or MARK in w]
+            words = [*words.difference(single), *single]
+            ids, sizes = v.best_splits(words[:len(words) - len(single)])
+            singly = [v.best_split(w) for w in single]
+            ids = np.concatenate([ids, *singly])
+            sizes = np.concatenate([sizes, np.array([len(x) for x in singly], np.int64)])
+            starts = np.cumsum(sizes) - sizes
+            number = dict(zip(words, range(len(words))))
+            at = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes[at])])
+            flat = ids[np.repeat(starts[at] - ends[:-1], sizes[at]) + np.arange(ends[-1])]
+            offsets = ends[np.cumsum([0, *map(len, split)])].astype(np.int32)
             yield pa.RecordBatch.from_pydict({n: b.column(n) for n in b.schema.names if n != "text"} | {
                 "pieces": pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))})
 
