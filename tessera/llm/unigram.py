@@ -29,12 +29,13 @@ NORMAL, BYTE, UNIGRAM = 1, 6, 1
 UNKNOWN_PENALTY = 10.0
 # Words up to this many characters are split together, longer ones singly.
 SHORT = 1000
-# Documents whose words are split together.
+# Documents whose distinct words are looked up together, and words that are split together.
 SLICE = 1000
+WORDS_AT_ONCE = 20_000
 
 
 # Bytes of a UTF-8 character by its first byte.
-CHAR_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
+CHAR_BYTES = np.repeat(np.arange(1, 5, dtype=np.int32), [0xC0, 0x20, 0x10, 0x10])
 
 
 class DoubleArray:
@@ -168,7 +169,7 @@ class Vocabulary:
         depth = np.arange(len(raw)) - np.repeat(first, sizes + 1)
         lead = (raw & 0xC0) != 0x80
         lead[ends] = False
-        starts = np.flatnonzero(lead)
+        starts = np.flatnonzero(lead).astype(np.int32)
 
         base, check, value = self.trie.base, self.trie.check, self.trie.value
         whole = np.zeros(len(raw), dtype=bool)
@@ -241,10 +242,11 @@ def encode(docs: DataFrame, vocabulary, columns: str) -> DataFrame:
             words = set(chain.from_iterable(split))
             single = [w for w in words if len(w) > SHORT or MARK in w]
             words = [*words.difference(single), *single]
-            ids, sizes = v.best_splits(words[:len(words) - len(single)])
-            singly = [v.best_split(w) for w in single]
-            ids = np.concatenate([ids, *singly])
-            sizes = np.concatenate([sizes, np.array([len(x) for x in singly], np.int64)])
+            many = len(words) - len(single)
+            parts = [v.best_splits(words[i:min(i + WORDS_AT_ONCE, many)]) for i in range(0, many, WORDS_AT_ONCE)]
+            parts += [(x, np.array([len(x)])) for x in map(v.best_split, single)]
+            ids = np.concatenate([np.zeros(0, np.int32), *(x for x, _ in parts)])
+            sizes = np.concatenate([np.zeros(0, np.int64), *(n for _, n in parts)])
             starts = np.cumsum(sizes) - sizes
             number = dict(zip(words, range(len(words))))
             at = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
@@ -264,7 +266,10 @@ def decode(encoded: DataFrame, vocabulary, columns: str) -> DataFrame:
         v = vocabulary.value
         plain = v.piece_bytes()
         for b in batches:
-            yield b.append_column("text", pa.array([v.decode(x, plain) for x in b.column("pieces").to_pylist()], pa.string()))
+            # one text at a time, because a list of Python numbers takes ten times the room of its column
+            ids, ends = b.column("pieces").values.to_numpy(), b.column("pieces").offsets.to_numpy()
+            texts = (v.decode(ids[i:j].tolist(), plain) for i, j in zip(ends, ends[1:]))
+            yield b.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.mapInArrow(run, f"{columns}, text string")
 
