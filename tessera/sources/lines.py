@@ -144,16 +144,34 @@ def invalid_lines(lines: DataFrame, preset: str) -> DataFrame:
 
 def summary_by_file(lines: DataFrame) -> DataFrame:
     """Per file: rows (copies included), distinct lines, short lines, lines valid per preset."""
-    per_line = lines.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
-    per_line = with_fields(per_line)
-    fields = F.col("fields")
     long_enough = F.col("n_fields") >= MIN_FIELDS
+    valid = [(long_enough & valid_for_preset(F.col("fields"), p)).alias(f"n_valid_{p}") for p in PRESETS]
+    flags = with_fields(lines).select("file_name", "line_no", "loaded_at", (~long_enough).alias("n_short"), *valid)
+    # lines are judged before copies are merged, so that their text stays out of the shuffle
+    per_line = flags.groupBy(*flags.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     aggs = [
         F.min("loaded_at").alias("loaded_at"),
         F.sum("n_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(~long_enough).alias("n_short"),
+        *[F.count_if(F.col(c)).alias(c) for c in flags.columns[3:]],
     ]
-    for preset in PRESETS:
-        aggs.append(F.count_if(long_enough & valid_for_preset(fields, preset)).alias(f"n_valid_{preset}"))
     return per_line.groupBy("file_name").agg(*aggs)
+
+
+def resent_files(lines: DataFrame) -> DataFrame:
+    """Files whose lines all equal those of an earlier file, each with that file.
+
+    A file's content is summed up as its number of distinct lines and two sums
+    over 60-bit parts of each line's SHA-256. Sums do not depend on the order
+    of lines and are added up before the shuffle, however long a file is.
+    """
+    digest = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), "value"), 256)
+    part = lambda start: F.conv(F.substring("digest", start, 15), 16, 10).cast("decimal(20,0)")
+    content = ["n_lines", "sum_1", "sum_2"]
+    files = (lines.select("file_name", "line_no", "loaded_at", digest.alias("digest")).distinct()
+             .groupBy("file_name").agg(F.min("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_lines"),
+                                       F.sum(part(1)).alias("sum_1"), F.sum(part(16)).alias("sum_2")))
+    first = files.groupBy(*content).agg(F.min(F.struct("loaded_at", "file_name")).alias("first"))
+    return files.join(first, content).where("file_name != first.file_name").select(
+        "file_name", "loaded_at", F.col("first.file_name").alias("original_file"),
+        F.col("first.loaded_at").alias("original_loaded_at"), "n_lines")
