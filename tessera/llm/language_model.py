@@ -31,9 +31,7 @@ ENDINGS = 512
 # Counts of this many frequent words travel to every task; the others are looked up by a join.
 SHIPPED_WORDS = 200_000
 SMOOTHING = 0.1
-# The first passes run on about this many documents to tell the states apart, the last ones on all.
-WARM_UP_DOCUMENTS = 4000
-WARM_UP_PASSES, FULL_PASSES = 12, 2
+PASSES = 14
 SEGMENT = 256
 END = ""
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -172,32 +170,35 @@ class HiddenMarkov:
         return cls(np.full((2, STATES), 1 / STATES), moves, emit / emit.sum(axis=0))
 
     def counts(self, block: np.ndarray, later: np.ndarray) -> np.ndarray:
-        """Expected starts, moves and emissions of a block of segments, padded with -1, packed in one vector."""
+        """Expected starts, moves and emissions of a block from :func:`segments`, packed in one vector."""
         rows, steps = block.shape
-        forward = np.zeros((steps, rows, STATES), dtype=np.float32)
-        scale = np.ones((steps, rows, 1), dtype=np.float32)
-        here = block >= 0
-        emit = self.emit.astype(np.float32)
+        # rows come in order of rising length, so those that reach step t are the last ones, from begin[t] on
+        begin = np.searchsorted((block >= 0).sum(axis=1), np.arange(steps), side="right")
+        symbols = np.maximum(block.T, 0)
+        seen = self.emit.astype(np.float32)[symbols]
         moves = self.moves.astype(np.float32)
-        state = self.start[later].astype(np.float32)
-        for t in range(steps):
-            if t:
-                state = forward[t - 1] @ moves
-            state = np.where(here[:, t, None], state * emit[block[:, t]], state)
-            scale[t] = np.maximum(state.sum(axis=1, keepdims=True), 1e-30)
-            forward[t] = state / scale[t]
+        turned = np.ascontiguousarray(moves.T)
+        # a product with this matrix puts a row's sum in each of its columns, faster than sum() and broadcasting
+        ones = np.ones((STATES, STATES), dtype=np.float32)
+        forward = np.zeros((steps, rows, STATES), dtype=np.float32)
+        for t, a in enumerate(begin):
+            state = (forward[t - 1, a:] @ moves if t else self.start[later].astype(np.float32)) * seen[t, a:]
+            scale = np.maximum(state @ ones, 1e-30)
+            np.divide(state, scale, out=forward[t, a:])
+            seen[t, a:] /= scale
         back = np.ones((rows, STATES), dtype=np.float32)
         move_counts = np.zeros((STATES, STATES))
-        for t in range(steps - 1, 0, -1):
-            seen = np.where(here[:, t, None], emit[block[:, t]] * back / scale[t], 0)
-            move_counts += forward[t - 1].T @ seen
-            forward[t] *= np.where(here[:, t, None], back, 0)
-            back = np.where(here[:, t, None], seen @ moves.T, back)
-        forward[0] *= back
-        forward /= np.maximum(forward.sum(axis=2, keepdims=True), 1e-30)
-        used = here.T
-        symbols, held = block.T[used], forward[used]
-        emitted = np.stack([np.bincount(symbols, weights=held[:, k], minlength=len(emit)) for k in range(STATES)], axis=1)
+        for t in range(steps - 1, -1, -1):
+            a = begin[t]
+            forward[t, a:] *= back[a:]
+            if t:
+                ahead = seen[t, a:] * back[a:]
+                move_counts += forward[t - 1, a:].T @ ahead
+                np.matmul(ahead, turned, out=back[a:])
+        held = forward.reshape(-1, STATES)
+        held /= np.maximum(held @ ones, 1e-30)
+        # padding adds nothing, as its states are all zero
+        emitted = np.stack([np.bincount(symbols.ravel(), weights=held[:, k], minlength=len(self.emit)) for k in range(STATES)], axis=1)
         starts = np.stack([forward[0][later == i].sum(axis=0) for i in (0, 1)])
         return np.concatenate([starts.ravel(), (move_counts * self.moves).ravel(), emitted.ravel()])
 
@@ -229,7 +230,10 @@ class HiddenMarkov:
 
 
 def segments(sequences: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of segments of up to 256 symbols, with a mark for those that do not begin a document."""
+    """Blocks of segments of up to 256 symbols, with a mark for those that do not begin a document.
+
+    A block's segments come in order of rising length and are padded with -1.
+    """
     parts = [(s[i:i + SEGMENT], int(i > 0)) for s in sequences for i in range(0, len(s), SEGMENT)]
     parts.sort(key=lambda p: len(p[0]))
     for at in range(0, len(parts), 1024):
@@ -245,29 +249,26 @@ def _sequences(b: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def fit(sequences: DataFrame, lexicon: Lexicon) -> HiddenMarkov:
-    """Baum-Welch over the symbol sequences of all training documents.
+    """Baum-Welch, every pass over the symbol sequences of all training documents.
 
     Long documents are cut into segments for this; states are carried on by a
     start distribution of their own.
     """
     model = HiddenMarkov.initial(lexicon)
-    rows = sequences.select("doc_id", "symbols")
-    total = rows.count()
-    if not total:
+    if sequences.isEmpty():
         return model
-    share = int(min(1.0, WARM_UP_DOCUMENTS / total) * 1_000_000)
-    some = spread(written(rows.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < share), "warm-up")).persist()
+    rows = spread(sequences.select("symbols")).persist()
     size = 2 * STATES + STATES**2 + lexicon.symbols * STATES
     prior = np.zeros(lexicon.symbols)
     prior[:min(SYMBOL_WORDS, len(lexicon.words))] = lexicon.counts[:SYMBOL_WORDS]
     prior[SYMBOL_WORDS:] = lexicon.ending_totals
     prior = prior / prior.sum()
-    for step in range(WARM_UP_PASSES + FULL_PASSES):
+    for _ in range(PASSES):
         def expected(b: pa.RecordBatch, now: HiddenMarkov = model) -> np.ndarray:
             return sum((now.counts(*part) for part in segments(_sequences(b))), np.zeros(size))
 
-        model = model.updated(sum_partials(some if step < WARM_UP_PASSES else rows, expected, size), prior)
-    some.unpersist()
+        model = model.updated(sum_partials(rows, expected, size), prior)
+    rows.unpersist()
     return model
 
 

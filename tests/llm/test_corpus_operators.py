@@ -283,6 +283,36 @@ def test_forward_recursion_sums_over_all_state_paths():
         assert got == pytest.approx(np.log10(total))
 
 
+def test_expected_counts_sum_over_all_state_paths(monkeypatch):
+    monkeypatch.setattr(language_model, "STATES", 2)
+    rng = np.random.default_rng(5)
+    norm = lambda x, axis: x / x.sum(axis=axis, keepdims=True)
+    model = language_model.HiddenMarkov(norm(rng.random((2, 2)), 1), norm(rng.random((2, 2)), 1), norm(rng.random((5, 2)), 0))
+    block = np.array([[2, -1, -1, -1], [1, 4, 0, -1], [3, 3, 1, 0]])
+    later = np.array([1, 0, 1])
+    starts, moves, emitted = np.zeros((2, 2)), np.zeros((2, 2)), np.zeros((5, 2))
+    for row, kind in zip(block, later):
+        s = row[row >= 0]
+        paths = list(itertools.product(range(2), repeat=len(s)))
+        weights = np.array([model.start[kind][p[0]] * np.prod([model.emit[x, k] for x, k in zip(s, p)])
+                            * np.prod([model.moves[m] for m in itertools.pairwise(p)]) for p in paths])
+        for p, w in zip(paths, weights / weights.sum()):
+            starts[kind, p[0]] += w
+            for m in itertools.pairwise(p):
+                moves[m] += w
+            for x, k in zip(s, p):
+                emitted[x, k] += w
+    assert model.counts(block, later) == pytest.approx(np.concatenate([starts.ravel(), moves.ravel(), emitted.ravel()]), abs=1e-5)
+
+
+def test_every_training_pass_covers_all_training_texts(spark, monkeypatch):
+    covered = []
+    add = language_model.sum_partials
+    monkeypatch.setattr(language_model, "sum_partials", lambda df, *more: covered.append(df.count()) or add(df, *more))
+    language_model.score_texts(spark.range(6000).selectExpr("id as doc_id", "concat('w', id % 7) as text", "id % 10 = 0 as held_out"))
+    assert covered == [5400] * language_model.PASSES
+
+
 def test_text_scores_count_training_tokens_only(docs, none):
     marked = docs.selectExpr("*", "doc_id % 5 = 0 as held_out")
     split = {r["doc_id"]: (language_model.tokens(r["text"] or ""), r["held_out"]) for r in marked.collect()}
