@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing, in DataFrame expressions only.
 
-A text's five-word runs are hashed, and of every 16 neighbouring runs the one
+A text's five-word runs are hashed, and of every 4 neighbouring runs the one
 with the least hash is kept, the rightmost one on ties. Two texts that share a
-passage of at least 20 words therefore share a kept hash. Positions are kept,
+passage of at least 8 words therefore share a kept hash. Positions are kept,
 so a match can be located.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import documents, whole_text
 
 RUN_WORDS = 5
-WINDOW = 16
+WINDOW = 4
 # A kept run is one number: 36 bits of hash above 27 bits of reversed position,
 # so that the least number has the least hash and, among equals, the last position.
 POSITION_BITS = 27

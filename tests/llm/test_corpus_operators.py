@@ -249,12 +249,22 @@ def test_fingerprints_match_plain_winnowing(spark):
     every = fingerprints.with_fingerprint(df, "text", "kept").select("doc_id", fingerprints.as_text("kept").alias("f")).collect()
     marks = {r["doc_id"]: [m.split("@") for m in r["f"].split()] for r in every}
     assert marks[0] == [] and len(marks[1]) == 1
-    # on ties the rightmost run of every window is kept: 66 equal runs, windows of 16
-    assert [int(p) for _, p in marks[3]] == list(range(15, 66))
+    # on ties the rightmost run of every window is kept: 66 equal runs, windows of 4
+    assert [int(p) for _, p in marks[3]] == list(range(3, 66))
     for i in (2, 4):
         at = [int(p) for _, p in marks[i]]
         runs = max(1, len(texts[i].split()) - 4)
-        assert all(any(s <= p < s + 16 for p in at) for s in range(max(1, runs - 15)))
+        assert all(any(s <= p < s + 4 for p in at) for s in range(max(1, runs - 3)))
+
+
+def test_short_edited_texts_share_a_fingerprint(spark):
+    rng = random.Random(12)
+    texts = [" ".join(word(rng) for _ in range(rng.randint(20, 39))) for _ in range(200)]
+    got = fingerprints.edited_fingerprints(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    near = {r["doc_id"]: r["near_edited"] for r in got}
+    # words that the edit leaves whole: 8 of them hold a window of 4 runs
+    kept = [len(t[:len(t) - len(t) // 2].split()) - 1 for t in texts]
+    assert all(near[i] > 0 for i, n in enumerate(kept) if n >= 8) and sum(n >= 8 for n in kept) > 150
 
 
 def test_edited_texts_use_the_next_document(docs, none):
