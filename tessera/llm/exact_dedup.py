@@ -4,7 +4,8 @@ The snapshot's text digests are dealt into small shards, and each shard is
 compiled once into a static binary-fuse filter of about nine bits a digest.
 Incoming digests are first grouped among themselves, then screened by the
 filter of their shard. Only those that may be known are joined with the
-snapshot's digests, and only there are whole texts compared.
+snapshot's groups; all others stand alone. Within every group of copies the
+whole texts are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, keep_rows, shard_count, whole_text, written
@@ -110,9 +112,9 @@ class BinaryFuseFilter:
         return found == self._fingerprints(h)
 
 
-def digests(docs: DataFrame) -> DataFrame:
-    """(doc_id, digest): the SHA-256 of the whole text in UTF-8, as 32 bytes."""
-    return docs.select("doc_id", F.unhex(F.sha2(whole_text().cast("binary"), 256)).alias("digest"))
+def digest() -> Column:
+    """The SHA-256 of the whole text in UTF-8, as 32 bytes."""
+    return F.unhex(F.sha2(whole_text().cast("binary"), 256)).alias("digest")
 
 
 def grouped(digested: DataFrame) -> DataFrame:
@@ -134,28 +136,40 @@ def snapshot_filters(snapshot_groups: DataFrame, shards: int) -> DataFrame:
 
 def _sharded(groups: DataFrame, shards: int) -> DataFrame:
     key = F.xxhash64("digest")
-    return groups.select("digest", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
+    return groups.select("*", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
 
 
 def screen(incoming_groups: DataFrame, filters: DataFrame, shards: int) -> DataFrame:
-    """Incoming digests that the snapshot may hold. None that it holds is missing."""
-
-    def probe(new: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        if new.empty or known.empty:
-            return new[["digest"]].iloc[:0]
-        row = known.iloc[0]
-        held = BinaryFuseFilter(int(row["seed"]), int(row["segment"]), int(row["segments"]),
-                                np.frombuffer(row["slots"], dtype=np.uint8))
-        return new.loc[held.may_hold(new["key"].to_numpy()), ["digest"]]
-
-    return _sharded(incoming_groups, shards).groupBy("shard").cogroup(filters.groupBy("shard")).applyInPandas(
-        probe, "digest binary")
-
-
-def differing(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Digests of ``pairs`` (digest, known_id, new_id) whose two documents hold different bytes."""
-    sides = pairs.select("digest", F.explode(F.array("known_id", "new_id")).alias("doc_id"))
-    texts = docs.select("doc_id", whole_text().alias("whole")).join(sides, "doc_id")
+    """Add ``maybe_known``: whether the snapshot may hold the digest. It is true for all that it holds."""
+    names = incoming_groups.columns
+
+    def probe(new: pa.Table, known: pa.Table) -> pa.Table:
+        found = np.zeros(new.num_rows, dtype=bool)
+        if new.num_rows and known.num_rows:
+            row = known.slice(0, 1).to_pylist()[0]
+            held = BinaryFuseFilter(row["seed"], row["segment"], row["segments"], np.frombuffer(row["slots"], dtype=np.uint8))
+            found = held.may_hold(new["key"].to_numpy())
+        return new.select(names).append_column("maybe_known", pa.array(found, pa.bool_()))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in incoming_groups.dtypes)
+    return _sharded(incoming_groups, shards).groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(
+        probe, f"{schema}, maybe_known boolean")
+
+
+def merged(screened: DataFrame, known: DataFrame) -> DataFrame:
+    """(digest, keep_id, group_size) over the snapshot's groups and the screened new ones."""
+    maybe = screened.where("maybe_known").select("digest", F.col("keep_id").alias("new_id"), F.col("rows").alias("new_rows"))
+    met = known.join(maybe, "digest", "full_outer").select(
+        "digest", F.greatest("keep_id", "new_id").alias("keep_id"),
+        (F.coalesce("rows", F.lit(0)) + F.coalesce("new_rows", F.lit(0))).alias("group_size"))
+    return met.union(screened.where("not maybe_known").select("digest", "keep_id", "rows"))
+
+
+def differing(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Digests of ``groups`` whose documents do not all hold the same bytes."""
+    repeated = groups.where("group_size > 1").select("digest")
+    # written first, so that the join may split a large group and each task sends on two texts of it at most
+    texts = written(docs.select(digest(), whole_text().alias("whole")).join(repeated, "digest", "left_semi"), "copied-texts")
     return texts.groupBy("digest").agg(F.min("whole").alias("a"), F.max("whole").alias("b")).where("a != b").select("digest")
 
 
@@ -169,19 +183,13 @@ def copy_groups(docs: DataFrame, incoming: str) -> DataFrame:
     empty table gives no rows; other columns are ignored.
     """
     base = docs.select("doc_id", "text")
-    rows = written(digests(base).withColumn("is_new", F.coalesce(F.expr(incoming), F.lit(True))), "digests")
+    rows = written(base.select("doc_id", digest(), F.coalesce(F.expr(incoming), F.lit(True)).alias("is_new")), "digests")
     shards = shard_count(rows.count(), DIGESTS_PER_SHARD)
     known = written(grouped(rows.where("not is_new")), "snapshot")
-    new = written(grouped(rows.where("is_new")), "incoming")
-    maybe = screen(new, snapshot_filters(known, shards), shards)
-    pairs = written(
-        new.join(maybe, "digest").select("digest", F.col("keep_id").alias("new_id"))
-        .join(known.select("digest", F.col("keep_id").alias("known_id")), "digest"), "same-digest")
-    if not differing(pairs, base).isEmpty():
+    screened = written(screen(grouped(rows.where("is_new")), snapshot_filters(known, shards), shards), "incoming")
+    groups = written(merged(screened, known), "copy-groups")
+    if not differing(base, groups).isEmpty():
         raise ValueError("two different texts share one SHA-256 digest")
-    # digests that the filters ruled out form groups of their own; the others add to the snapshot's groups
-    groups = written(new.union(known).groupBy("digest").agg(F.max("keep_id").alias("keep_id"),
-                                                            F.sum("rows").alias("group_size")), "copy-groups")
     return (rows.join(groups, "digest")
             .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

@@ -67,6 +67,32 @@ def test_copy_groups_match_plain_grouping(docs, none):
     assert exact_dedup.copy_groups(none, "doc_id > 50").count() == 0
 
 
+def test_new_groups_are_merged_as_the_screen_says(spark):
+    known = spark.createDataFrame([(b"a", 1, 2), (b"b", 2, 1)], "digest binary, keep_id long, rows long")
+    new = spark.createDataFrame([(b"b", 2**60 + 1, 3), (b"c", 8, 1), (b"d", None, 4)], known.schema)
+    for shards in (1, 50):
+        screened = exact_dedup.screen(new, exact_dedup.snapshot_filters(known, shards), shards)
+        assert {bytes(r["digest"]) for r in screened.where("maybe_known").collect()} >= {b"b"}
+        got = {bytes(r["digest"]): (r["keep_id"], r["group_size"]) for r in exact_dedup.merged(screened, known).collect()}
+        assert got == {b"a": (1, 2), b"b": (2**60 + 1, 4), b"c": (8, 1), b"d": (None, 4)}
+    # a digest that the screen rules out is not looked up in the snapshot
+    ruled_out = new.selectExpr("*", "false as maybe_known")
+    assert exact_dedup.merged(ruled_out, known).count() == 5
+
+
+def test_texts_are_compared_within_every_group(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (9, "a")], "doc_id long, text string")
+    got = exact_dedup.copy_groups(rows, "doc_id > 5").collect()
+    assert sorted((r["doc_id"], r["keep_id"], r["group_size"]) for r in got) == [(1, 1, 1), (1, 9, 2), (9, 9, 2)]
+    # a made-up digest of the first byte only, so that different texts share it
+    sha2 = exact_dedup.F.sha2
+    monkeypatch.setattr(exact_dedup.F, "sha2", lambda c, bits: sha2(exact_dedup.F.substring(c, 1, 1), bits))
+    alike = spark.createDataFrame([(1, "xa"), (2, "xb")], "doc_id long, text string")
+    for incoming in ("true", "false"):
+        with pytest.raises(ValueError, match="two different texts"):
+            exact_dedup.copy_groups(alike, incoming)
+
+
 def test_filter_holds_every_key_and_few_others():
     rng = np.random.default_rng(1)
     for n in (1, 2, 50, 3000):
