@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import documents, keep_rows, shard_count, whole_text, written
+from tessera.llm.tables import documents, keep_decided, shard_count, whole_text, written
 
 DIGESTS_PER_SHARD = 1024
 MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -195,10 +195,10 @@ def copy_groups(docs: DataFrame, incoming: str) -> DataFrame:
                     F.lower(F.hex("digest")).alias("text_sha256")))
 
 
-def newer_half(docs: DataFrame) -> str:
+def newer_half(docs: DataFrame, column: str = "doc_id") -> str:
     """Condition for the upper half of the id range: the batch that came last."""
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    return f"doc_id > {((low or 0) + (high or 0)) // 2}"
+    low, high = docs.agg(F.min(column), F.max(column)).first()
+    return f"{column} > {((low or 0) + (high or 0)) // 2}"
 
 
 def document_copies_job(spark: SparkSession, root: str) -> DataFrame:
@@ -209,4 +209,4 @@ def document_copies_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Documents with one row left of every group of equal texts, columns unchanged."""
-    return keep_rows(docs, copy_groups(docs, newer_half(docs)).select("doc_id", "kept"))
+    return keep_decided(docs, lambda rows, given: copy_groups(rows, newer_half(rows, given)).select("doc_id", "kept"))

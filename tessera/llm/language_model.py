@@ -278,16 +278,16 @@ def score_texts(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score (the
     smoothed word frequencies alone) and score (the hidden Markov model), both
     log10 probabilities of the whole text. Null texts count as empty and hold
-    the end mark only. Rows that repeat an id share the mean of their scores.
+    the end mark only. Every row has its own score, also where ids repeat.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", "held_out")
     counts = written(word_counts(docs.where("not held_out")), "word-counts")
     lexicon = Lexicon.of(counts)
-    rows = written(as_symbols(docs, spark.sparkContext.broadcast(lexicon)), "symbols")
+    rows = written(as_symbols(docs, spark.sparkContext.broadcast(lexicon)).withColumn("row", F.monotonically_increasing_id()), "symbols")
     model = fit(rows.where("not held_out"), lexicon)
-    rest = rows.select("doc_id", F.explode("rest").alias("r")).select("doc_id", "r.word", "r.n")
-    looked_up = (rest.join(counts, "word", "left").groupBy("doc_id").agg(
+    rest = rows.select("row", F.explode("rest").alias("r")).select("row", "r.word", "r.n")
+    looked_up = (rest.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + SMOOTHING)).alias("rare"),
         F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("rare_known")))
     shipped = spark.sparkContext.broadcast(model)
@@ -298,11 +298,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
             yield b.drop_columns(["symbols"]).append_column("forward", pa.array(found))
 
     kind = dict(docs.dtypes)["doc_id"]
-    scored = rows.select("doc_id", "held_out", "n_tokens", "n_shipped", "base", "within", "symbols").mapInArrow(
-        forward, f"doc_id {kind}, held_out boolean, n_tokens long, n_shipped long, base double, within double, forward double")
+    scored = rows.select("row", "doc_id", "held_out", "n_tokens", "n_shipped", "base", "within", "symbols").mapInArrow(
+        forward, f"row long, doc_id {kind}, held_out boolean, n_tokens long, n_shipped long, base double, within double, forward double")
     norm = float(np.log10(lexicon.n + SMOOTHING * (lexicon.v + 1)))
     rare = F.coalesce("rare", F.lit(0.0))
-    return scored.join(looked_up, "doc_id", "left").select(
+    return scored.join(looked_up, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_shipped") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(lexicon.n).cast("long").alias("train_tokens"),
         (F.col("base") + rare - F.col("n_tokens") * norm).alias("base_score"),

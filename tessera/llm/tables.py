@@ -71,3 +71,18 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         return left
     again = left.join(repeated, "doc_id", "left_semi").select(docs.columns)
     return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(again.dropDuplicates(["doc_id"]))
+
+
+def keep_decided(docs: DataFrame, decide: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Rows of ``docs`` that stay by the decisions (doc_id, kept) of ``decide``, columns unchanged.
+
+    Rows of one id may hold different texts. Where ids repeat, ``decide`` gets
+    every row under an id of its own, which sorts as the given ids do. Its
+    second argument names the given id.
+    """
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return keep_rows(docs, decide(docs, "doc_id"))
+    own = F.struct(F.col("doc_id").alias("given"), F.monotonically_increasing_id().alias("row"))
+    rows = written(docs.withColumn("doc_id", F.when(F.col("doc_id").isNotNull(), own)), "own-ids")
+    return keep_rows(rows, decide(rows, "doc_id.given")).withColumn("doc_id", F.col("doc_id.given"))

@@ -166,6 +166,17 @@ def test_repeated_and_missing_ids_are_kept_once_or_always(spark):
     assert sorted(r["text"] for r in keep_rows(rows, decisions).collect()) == ["a", "c"]
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    rng = random.Random(6)
+    a, b, c = ([word(rng) for _ in range(60)] for _ in range(3))
+    a, b, c, near = map(" ".join, (a, b, c, [*a[:-1], "edit"]))
+    exact = spark.createDataFrame([(1, a), (1, b), (9, a), (4, c), (4, c), (None, a)], "doc_id long, text string")
+    left = exact_dedup.drop_copies(exact)
+    assert Counter(map(tuple, left.collect())) == Counter([(1, b), (9, a), (4, c), (None, a)]) and left.schema == exact.schema
+    alike = spark.createDataFrame([(1, a), (5, near), (5, b), (7, c), (7, b)], exact.schema)
+    assert Counter(map(tuple, near_dedup.drop_near_copies(alike).collect())) == Counter([(1, a), (5, b), (7, c)])
+
+
 def test_packing_keeps_texts_whole_and_apart(docs, none):
     capacity = 500
     got = packing.pack(packing.pieces(docs, capacity), capacity, pieces_per_shard=40).collect()
@@ -364,6 +375,16 @@ def test_text_scores_count_training_tokens_only(docs, none):
     assert language_model.score_texts(none.selectExpr("*", "false as held_out")).count() == 0
 
 
+def test_rows_of_one_id_are_scored_by_themselves(spark):
+    texts = [("a b a", False), ("new words", True), ("other", True)]
+    for ids in ([1, 1, 1], [1, 2, 3], [None] * 3):
+        rows = [(i, t, held) for i, (t, held) in zip(ids, texts)]
+        got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+        # training counts: a 2, b 1 and the end mark 1; unknown words count 0
+        counts = [[2, 1, 2, 1], [0, 0, 1], [0, 1]]
+        assert sorted(r["base_score"] for r in got) == pytest.approx(sorted(sum(np.log10((c + 0.1) / 4.4) for c in cs) for cs in counts))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Made-up prose; one text in five holds insults, another one in five is symbol junk."""
