@@ -72,16 +72,16 @@ class QualityModel:
         return np.interp(self.kernel_features(x) @ self.weights, self.knots, self.levels)
 
 
-def with_statistics(df: DataFrame, keep: str) -> DataFrame:
-    """Replace the column ``text`` by ``stats``; ``keep`` is the DDL of the other columns."""
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """(doc_id, stats) of every document's whole text. Null texts count as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            columns = {n: b.column(n) for n in b.schema.names if n != "text"}
             stats = [statistics(t) for t in b.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict(columns | {"stats": pa.array(stats, pa.list_(pa.float64()))})
+            yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "stats": pa.array(stats, pa.list_(pa.float64()))})
 
-    return df.mapInArrow(run, f"{keep}, stats array<double>")
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, stats array<double>")
 
 
 def _matrix(b: pa.RecordBatch) -> np.ndarray:
@@ -99,18 +99,17 @@ def isotonic(good: np.ndarray, total: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(k), g / t) for g, t, k in blocks]) if blocks else np.zeros(0)
 
 
-def fit(docs: DataFrame, marks: DataFrame) -> QualityModel:
+def fit(described: DataFrame, marks: DataFrame) -> QualityModel:
     """Fit on all labelled rows of ``marks`` (doc_id, quality) that are not held out.
 
+    ``described`` comes from :func:`with_statistics`, so no text is shuffled.
     Calibration uses values that a model fitted without the row's own half
     gave. Without labels of both kinds every text gets the same score.
     """
     known = marks.where((remainder(4) != HELD_OUT) & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max("quality").cast("double").alias("y"))
-    rows = written(with_statistics(
-        docs.select("doc_id", whole_text().alias("text")).join(known, "doc_id")
-        .select(F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "y", "text"), "half long, y double"),
-        "quality-statistics").persist()
+    rows = written(described.join(known, "doc_id").select(F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half"), "y", "stats"),
+                   "labelled-statistics").persist()
     s = len(STATISTICS)
 
     def moments(b: pa.RecordBatch) -> np.ndarray:
@@ -162,32 +161,31 @@ def fit(docs: DataFrame, marks: DataFrame) -> QualityModel:
     return model
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """(doc_id, score, predicted) for every document: the probability of good quality, and 1 where it reaches 0.7.
+def score(described: DataFrame, model: QualityModel) -> DataFrame:
+    """(doc_id, score, predicted) for every row of :func:`with_statistics`.
 
-    Null texts count as empty and are scored like any other text.
+    The score is the probability of good quality; 1 is predicted where it reaches 0.7.
     """
-    kind = dict(docs.dtypes)["doc_id"]
+    kind = dict(described.dtypes)["doc_id"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            x = np.array([statistics(t) for t in b.column("text").to_pylist()]).reshape(-1, len(STATISTICS))
-            p = model.probability(x)
+            p = model.probability(_matrix(b))
             yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "score": pa.array(p),
                                               "predicted": pa.array((p >= ACCEPT).astype(np.int32))})
 
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, f"doc_id {kind}, score double, predicted int")
+    return described.mapInArrow(run, f"doc_id {kind}, score double, predicted int")
 
 
 def drop_poor(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Documents likelier good than poor, columns unchanged; the model is fitted on ``docs`` that ``marks`` covers."""
-    model = fit(docs, marks)
+    model = fit(written(with_statistics(docs), "text-statistics"), marks)
     return keep_texts(docs, lambda texts: model.probability(
         np.array([statistics(t) for t in texts]).reshape(-1, len(STATISTICS))) >= 0.5)
 
 
 def document_quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document; a fixed quarter of the ids is never learned from."""
-    docs = documents(spark, root)
-    scored = score(docs, fit(docs, labels(spark, root)))
+    described = written(with_statistics(documents(spark, root)), "text-statistics")
+    scored = score(described, fit(described, labels(spark, root)))
     return scored.select("doc_id", (remainder(4) == HELD_OUT).alias("held_out"), "score", "predicted")

@@ -71,13 +71,14 @@ def labelled_sample(docs: DataFrame, marks: DataFrame, rows: int) -> DataFrame:
     """
     known = marks.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, rows / max(1, marks.count()))
+    # about ``rows`` ids, so they can travel to the texts
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             yield b.append_column("sketch", pa.array([sketch(t) for t in b.column("text").to_pylist()], pa.int64()))
 
-    rows_of = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").select(
+    rows_of = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id").select(
         F.col("doc_id").cast("string").alias("id"), F.col("toxic").cast("int").alias("toxic"), "text")
     return (rows_of.mapInArrow(sketched, "id string, toxic int, text string, sketch long")
             .groupBy("sketch").agg(F.min(F.struct("id", "toxic", "text")).alias("one")).select("one.text", "one.toxic"))

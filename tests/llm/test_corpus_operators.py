@@ -10,6 +10,7 @@ import hashlib
 import itertools
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -428,11 +429,29 @@ def test_severity_loss_has_the_stated_derivatives():
 
 def test_quality_is_told_apart_on_held_out_rows(labelled, docs, none):
     rows, marks = labelled
-    model = quality.fit(rows, marks)
-    got = quality.score(rows, model).where("crc32(cast(cast(doc_id as string) as binary)) % 4 = 2").collect()
+    described = quality.with_statistics(rows).persist()
+    model = quality.fit(described, marks)
+    got = quality.score(described, model).where("crc32(cast(cast(doc_id as string) as binary)) % 4 = 2").collect()
     assert np.mean([r["predicted"] == (r["doc_id"] % 5 != 1) for r in got]) > 0.95
-    assert all(0 <= r["score"] <= 1 for r in quality.score(docs, model).collect())
-    assert quality.score(none, quality.fit(none, marks)).count() == 0
+    assert all(0 <= r["score"] <= 1 for r in quality.score(quality.with_statistics(docs), model).collect())
+    empty = quality.with_statistics(none)
+    assert quality.score(empty, quality.fit(empty, marks)).count() == 0
+
+
+def test_quality_weights_solve_the_ridge_equations(labelled):
+    rows, marks = labelled
+    described = quality.with_statistics(rows).persist()
+    model = quality.fit(described, marks)
+    stats = {r["doc_id"]: r["stats"] for r in described.collect()}
+    known = {r["doc_id"]: r["quality"] for r in marks.collect()
+             if r["doc_id"] is not None and zlib.crc32(str(r["doc_id"]).encode()) % 4 != quality.HELD_OUT}
+    x, y = np.array([stats[i] for i in known]), np.array(list(known.values()), dtype=float)
+    assert model.mean == pytest.approx(x.mean(axis=0)) and model.scale == pytest.approx(np.maximum(x.std(axis=0), 1e-4))
+    # least squares over the rows, with the penalty written as further rows
+    z = model.kernel_features(x)
+    penalty = np.sqrt(quality.RIDGE * len(x) * np.r_[np.ones(quality.FEATURES), 1e-6])
+    expected = np.linalg.lstsq(np.vstack([z, np.diag(penalty)]), np.r_[y, np.zeros(len(penalty))], rcond=None)[0]
+    assert z @ model.weights == pytest.approx(z @ expected, abs=1e-6)
 
 
 def test_isotonic_levels_never_fall():
