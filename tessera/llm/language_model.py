@@ -9,20 +9,19 @@ recursion gives each text's exact probability.
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import documents, remainder, whole_text, written
+from tessera.llm.words import numbered, slices, split_words
 from tessera.operators.partials import spread, sum_partials
 
 STATES = 8
@@ -34,22 +33,23 @@ SMOOTHING = 0.1
 PASSES = 14
 SEGMENT = 256
 END = ""
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
-def tokens(text: str) -> list[str]:
-    """The text's words with A-Z in lower case, then the end mark."""
-    return [*WORD.findall(text.translate(LOWER)), END]
+def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(number of words of each text, spelling number of every word, spellings), with A-Z in lower case."""
+    sizes, flat = split_words(pc.ascii_lower(texts))
+    return sizes, *numbered(flat)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, c) over all ``docs``, added up per batch before anything is shuffled."""
+    """(word, c) over all ``docs``, added up per batch before anything is shuffled. Every text ends with the end mark."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            found = Counter(chain.from_iterable(map(tokens, b.column(0).to_pylist())))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.string()), "c": pa.array(list(found.values()), pa.int64())})
+            for part in slices(b):
+                _, at, spellings = lower_words(part.column("text"))
+                counts = np.append(np.bincount(at, minlength=len(spellings)), part.num_rows)
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays([spellings, pa.array([END])]), pa.array(counts)], ["word", "c"])
 
     return docs.select(whole_text().alias("text")).mapInArrow(run, "word string, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
@@ -115,33 +115,38 @@ def as_symbols(docs: DataFrame, lexicon) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex = lexicon.value
-        index = {w: i for i, w in enumerate(lex.words)}
+        shipped = pa.array(lex.words, pa.string())
         endings = np.array([lex.ending(w) for w in lex.words], dtype=np.int64)
         symbol = np.where(np.arange(len(endings)) < SYMBOL_WORDS, np.arange(len(endings)), SYMBOL_WORDS + endings)
         log_count = np.log10(lex.counts + SMOOTHING)
         log_total = np.log10(lex.ending_totals)
         share = np.where(symbol >= SYMBOL_WORDS, log_count - log_total[endings], 0.0)
         for b in batches:
-            out = {"symbols": [], "n_tokens": [], "n_shipped": [], "base": [], "within": [], "rest": []}
-            for text in b.column("text").to_pylist():
-                words = tokens(text)
-                at = np.fromiter(map(index.get, words, repeat(-1)), np.int64, len(words))
-                here = at >= 0
-                sequence = np.zeros(len(at), dtype=np.uint16)
-                sequence[here] = symbol[at[here]]
-                absent = [words[i] for i in np.flatnonzero(~here)]
-                own = [lex.ending(w) for w in absent]
-                sequence[~here] = SYMBOL_WORDS + np.array(own, dtype=np.int64)
-                out["symbols"].append(sequence.tobytes())
-                out["n_tokens"].append(len(words))
-                out["n_shipped"].append(int(here.sum()))
-                out["base"].append(float(log_count[at[here]].sum()))
-                out["within"].append(float(share[at[here]].sum() - log_total[own].sum()))
-                out["rest"].append([{"word": w, "n": n} for w, n in Counter(absent).items()])
-            kinds = {"symbols": pa.binary(), "n_tokens": pa.int64(), "n_shipped": pa.int64(), "base": pa.float64(),
-                     "within": pa.float64(), "rest": pa.list_(pa.struct([("word", pa.string()), ("n", pa.int64())]))}
-            yield pa.RecordBatch.from_pydict({"doc_id": b.column("doc_id"), "held_out": b.column("held_out")}
-                                             | {k: pa.array(v, kinds[k]) for k, v in out.items()})
+            for part in slices(b):
+                sizes, at, spellings = lower_words(part.column("text"))
+                spellings = pa.concat_arrays([spellings, pa.array([END])])
+                # the end mark follows the words of every text
+                words = np.full(len(at) + len(sizes), len(spellings) - 1)
+                text = np.repeat(np.arange(len(sizes)), sizes + 1)
+                words[np.arange(len(at)) + np.repeat(np.arange(len(sizes)), sizes)] = at
+                # what is known of each spelling, then of each word
+                index = pc.fill_null(pc.index_in(spellings, value_set=shipped), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+                here, absent = index >= 0, np.flatnonzero(index < 0)
+                own = np.array([lex.ending(w) for w in spellings.take(pa.array(absent)).to_pylist()], dtype=np.int64)
+                symbols, base, within = np.zeros(len(index), dtype=np.uint16), np.zeros(len(index)), np.zeros(len(index))
+                symbols[here], symbols[absent] = symbol[index[here]], SYMBOL_WORDS + own
+                base[here], within[here], within[absent] = log_count[index[here]], share[index[here]], -log_total[own]
+                total = lambda values: pa.array(np.bincount(text, weights=values[words], minlength=len(sizes)))
+                offsets = lambda n: np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+                rest, times = np.unique((text * len(index) + words)[~here[words]], return_counts=True)
+                rest_text, rest_word = np.divmod(rest, len(index))
+                items = pa.StructArray.from_arrays([spellings.take(pa.array(rest_word)), pa.array(times)], ["word", "n"])
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
+                    "symbols": pa.Array.from_buffers(pa.binary(), len(sizes), [
+                        None, pa.py_buffer(offsets(2 * (sizes + 1))), pa.py_buffer(symbols[words])]),
+                    "n_tokens": pa.array(sizes + 1), "n_shipped": total(here).cast(pa.int64()), "base": total(base), "within": total(within),
+                    "rest": pa.ListArray.from_arrays(pa.array(offsets(np.bincount(rest_text, minlength=len(sizes)))), items)})
 
     kind = dict(docs.dtypes)["doc_id"]
     return docs.select("doc_id", "held_out", whole_text().alias("text")).mapInArrow(

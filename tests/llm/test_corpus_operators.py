@@ -10,6 +10,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -361,9 +362,13 @@ def test_every_training_pass_covers_all_training_texts(spark, monkeypatch):
     assert covered == [5400] * language_model.PASSES
 
 
+def tokens(text: str) -> list[str]:
+    return [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)), language_model.END]
+
+
 def test_text_scores_count_training_tokens_only(docs, none):
     marked = docs.selectExpr("*", "doc_id % 5 = 0 as held_out")
-    split = {r["doc_id"]: (language_model.tokens(r["text"] or ""), r["held_out"]) for r in marked.collect()}
+    split = {r["doc_id"]: (tokens(r["text"] or ""), r["held_out"]) for r in marked.collect()}
     counts = Counter(w for words, held in split.values() if not held for w in words)
     n, v = counts.total(), len(counts)
     got = language_model.score_texts(marked).collect()
