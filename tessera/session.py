@@ -114,13 +114,16 @@ def keep(df):
     return spread(df).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder from :func:`run_folder` that this run has written and nothing reads any more."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def release(df) -> None:
     """Unpersist a DataFrame from :func:`materialize` and delete the folder it wrote in this run."""
     df.unpersist()
     path = getattr(df, "_tessera_materialized", None)
     if path:
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+        delete_folder(df.sparkSession, path)
         df._tessera_materialized = None
