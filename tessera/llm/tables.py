@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import run_folder
+from tessera.session import delete_folder, run_folder
+
+# folders written for each result that is being built, innermost last
+_building: ContextVar[tuple[list[str], ...]] = ContextVar("_building", default=())
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -34,9 +38,29 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
+    for folders in _building.get()[-1:]:
+        folders.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Write what ``build`` returns and delete the intermediate tables that :func:`written` made meanwhile."""
+    folders: list[str] = []
+    token = _building.set((*_building.get(), folders))
+    try:
+        result = build()
+        spark = result.sparkSession
+        path = run_folder(spark, name)
+        result.write.parquet(path)
+    finally:
+        _building.reset(token)
+    for folder in folders:
+        delete_folder(spark, folder)
+    for outer in _building.get()[-1:]:
+        outer.append(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def shard_count(rows: int, rows_per_shard: int) -> int:
     return max(1, math.ceil(rows / rows_per_shard))
 

@@ -20,7 +20,8 @@ import pytest
 import corpus_pipeline
 from tessera.llm import (exact_dedup, fingerprints, language_model, near_dedup, packing, quality, token_counts,
                          toxicity, unigram, warc)
-from tessera.llm.tables import keep_rows
+from tessera.llm.tables import keep_rows, settled, written
+from tessera.session import path_exists
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string, words int, shard int"
 NAMES = [c.split()[0] for c in SCHEMA.split(", ")]
@@ -140,8 +141,31 @@ def test_near_copies_follow_chains_of_edits(spark):
             rows.append((len(rows), " ".join(words)))
             words[step * 10 + 5] = f"edit{step}"
     rng.shuffle(rows)
-    got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r["doc_id"]: r["class_id"] for r in got} == classes_by_brute_force(dict(rows))
+    expected = classes_by_brute_force(dict(rows))
+    for exhaustive in (False, True):
+        got = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), exhaustive).collect()
+        assert {r["doc_id"]: r["class_id"] for r in got} == expected
+
+
+def test_intermediate_tables_are_deleted(spark):
+    files = []
+
+    def build():
+        inner = written(spark.range(5), "inner")
+        files.extend(inner.inputFiles())
+        return inner.where("id > 2")
+
+    result = settled(build, "outer")
+    assert result.count() == 2 and files and not any(path_exists(spark, f) for f in files)
+
+
+def test_signatures_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(i, " ".join(word(rng) for _ in range(i * 7))) for i in range(12)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    whole = sorted(near_dedup.signed(df).collect())
+    monkeypatch.setattr(near_dedup, "SLICE_WORDS", 40)
+    assert sorted(near_dedup.signed(df).collect()) == whole
 
 
 def test_pairs_between_classes_leave_out_linked_documents(spark):
@@ -151,8 +175,11 @@ def test_pairs_between_classes_leave_out_linked_documents(spark):
     signs = near_dedup.signed(spark.createDataFrame(rows, "doc_id long, text string")).persist()
     shared = signs.select("doc_id", "runs", near_dedup.F.explode("bands").alias("band"))
     classes = spark.createDataFrame([(0, 0), (1, 0), (2, 2), (3, 2)], "doc_id long, class_id long")
-    pairs = near_dedup.pairs_between_classes(shared, classes, signs.select("doc_id", "sketch"))
-    assert sorted(map(tuple, pairs.collect())) == [(0, 2), (0, 3), (1, 2), (1, 3)]
+    mixed = near_dedup.mixed_bands(shared, classes, signs.select("doc_id", "sketch")).persist()
+    every = sorted(map(tuple, near_dedup.pairs_between_classes(mixed).collect()))
+    assert every == [(0, 2), (0, 3), (1, 2), (1, 3)]
+    some = set(map(tuple, near_dedup.pairs_with_representatives(mixed, 0).collect()))
+    assert some and some <= set(every)
 
 
 def test_signatures_estimate_weighted_similarity():
