@@ -1,15 +1,20 @@
 """WARC archives as a Spark data source that reads and writes.
 
-Archives hold one gzip member per record. Each member states its own length in
-the gzip header (the skip-length field ``sl`` of the WARC format), so the
-reader inflates only a record's header lines, tests the pushed predicates on
-them, and jumps over the payload of records that nobody asked for. Large files
-are read in byte ranges.
+Archives written here hold one gzip member per record. Each member states its
+own length in the gzip header (the skip-length field ``sl`` of the WARC format),
+so the reader inflates only a record's header lines, tests the pushed predicates
+on them, and jumps over the payload of records that nobody asked for. Large
+files are read in byte ranges.
+
+Other archives, ``.warc.gz`` without that field and plain ``.warc``, are read
+from start to end, one file per task.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
+import io
 import re
 import struct
 import uuid
@@ -38,6 +43,17 @@ FIELDS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri
           "payload_length": "WARC-Payload-Length"}
 
 
+IDENTICAL = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def located(path: str) -> tuple[pafs.FileSystem, str]:
+    """File system and path of a URI that Python workers can open themselves."""
+    try:
+        return pafs.FileSystem.from_uri(path)
+    except (ValueError, pa.ArrowInvalid) as e:
+        raise ValueError(f"archives cannot be read or written at {path}: use a local path or a file, hdfs, s3, gs or abfs URI") from e
+
+
 def gzip_member(block: bytes, level: int = 4) -> bytes:
     """One gzip member that names its compressed and plain length in the header."""
     packer = zlib.compressobj(level, zlib.DEFLATED, -15)
@@ -56,6 +72,8 @@ def record_bytes(row: dict) -> bytes:
             if column == "payload_sha1":
                 value = "sha1:" + base64.b32encode(bytes.fromhex(value)).decode()
             lines.append(f"{field}: {re.sub(r'[\r\n]+', ' ', str(value))}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {IDENTICAL}")
     payload = row["payload"] or b""
     lines.append(f"Content-Length: {len(payload)}")
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
@@ -100,18 +118,26 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[FileRange]:
-        fs, top = pafs.FileSystem.from_uri(self.path)
+        fs, top = located(self.path)
         found = fs.get_file_info(pafs.FileSelector(top, recursive=True)) if fs.get_file_info(top).type == pafs.FileType.Directory else [fs.get_file_info(top)]
-        return [FileRange(f.path, at, min(at + RANGE_BYTES, f.size))
-                for f in found if f.type == pafs.FileType.File and f.path.endswith(".warc.gz")
-                for at in range(0, f.size, RANGE_BYTES)]
+        found = [f for f in found if f.type == pafs.FileType.File and f.path.endswith((".warc.gz", ".warc")) and f.size]
+        return [FileRange(f.path, at, min(at + step, f.size))
+                for f in found for step in [RANGE_BYTES if self._has_lengths(fs, f.path) else f.size] for at in range(0, f.size, step)]
 
-    def read(self, part: FileRange) -> Iterator[pa.RecordBatch]:
-        fs, _ = pafs.FileSystem.from_uri(self.path)
+    @staticmethod
+    def _has_lengths(fs: pafs.FileSystem, path: str) -> bool:
+        with fs.open_input_file(path) as f:
+            lead = f.read(16)
+        return lead[:4] == HEAD and lead[10:16] == SKIP
+
+    def read(self, part: FileRange | None) -> Iterator[pa.RecordBatch]:
+        if part is None:  # what Spark passes where there is no file
+            return
+        fs, _ = located(self.path)
         schema = pa.schema([(c, pa.int64() if c == "payload_length" else pa.string()) for c in FIELDS] + [("payload", pa.binary())])
         rows, held = [], 0
         with fs.open_input_file(part.path) as f:
-            for row in self._records(f, part.start, part.end):
+            for row in self._records(f, part.start, part.end) if self._has_lengths(fs, part.path) else self._in_sequence(f, part.path):
                 rows.append(row)
                 held += len(row["payload"] or b"") + 200
                 if held > 8 << 20:
@@ -120,6 +146,30 @@ class WarcReader(DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
+    def _in_sequence(self, f, path: str) -> Iterator[dict]:
+        """Records of an archive that does not say where its members end."""
+        stream = io.BufferedReader(f)
+        if path.endswith(".gz"):
+            stream = gzip.GzipFile(fileobj=stream)
+        while line := stream.readline():
+            if not line.strip():
+                continue
+            head = line
+            while (line := stream.readline()).strip():
+                head += line
+            row = parse_head(head.rstrip(b"\r\n"))
+            length = row.pop("content_length")
+            wanted = all(row[c] in values for c, values in self.wanted.items())
+            payload, left = [], length
+            while left and (block := stream.read(min(left, 1 << 20))):
+                left -= len(block)
+                if wanted and self.with_payload:
+                    payload.append(block)
+            if left:
+                raise ValueError(f"{path}: a record ends before its payload")
+            if wanted:
+                yield row | {"payload": b"".join(payload) if self.with_payload else None}
+
     def _records(self, f, start: int, end: int) -> Iterator[dict]:
         at = self._first_member(f, start, end)
         while at is not None and at < end:
@@ -177,7 +227,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
-        fs, top = pafs.FileSystem.from_uri(self.path)
+        fs, top = located(self.path)
         name, out = f"{top}/{uuid.uuid4().hex}.warc.gz", None
         try:
             for batch in batches:
@@ -192,14 +242,14 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name if out is not None else None)
 
     def commit(self, messages: list[Written | None]) -> None:
-        fs, top = pafs.FileSystem.from_uri(self.path)
+        fs, top = located(self.path)
         fs.create_dir(top, recursive=True)
         for m in messages:
             if m is not None and m.part:
                 fs.move(f"{m.part}.part", m.part)
 
     def abort(self, messages: list[Written | None]) -> None:
-        fs, _ = pafs.FileSystem.from_uri(self.path)
+        fs, _ = located(self.path)
         for m in messages:
             if m is not None and m.part:
                 fs.delete_file(f"{m.part}.part")
@@ -235,7 +285,7 @@ def archive_records(pages: DataFrame) -> DataFrame:
 
     A null page counts as empty. Of equal payloads of at least 1000 bytes, the
     one with the largest page_id is a response; the others refer to it and
-    carry no payload.
+    carry no payload. An empty table gives an empty archive.
     """
     body = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", body.alias("body"))
