@@ -26,12 +26,11 @@ def pieces(docs: DataFrame, capacity: int) -> DataFrame:
     """(doc_id, piece, start, length, source, cluster): whole texts cut at every ``capacity`` characters.
 
     Null texts count as empty; an empty text is one piece of length 0. Rows
-    with equal texts share a cluster.
+    with equal texts share a cluster. An unknown source stays null.
     """
     n = F.char_length("whole")
     last = F.greatest(F.ceil(n / F.lit(capacity)) - 1, F.lit(0))
-    return (docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-                        whole_text().alias("whole"))
+    return (docs.select("doc_id", F.col("source").cast("string").alias("source"), whole_text().alias("whole"))
             .select("doc_id", "source", F.xxhash64("whole").alias("cluster"), n.alias("n"),
                     F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("piece"))
             .select("doc_id", "piece", (F.col("piece") * F.lit(capacity)).cast("long").alias("start"),
@@ -44,16 +43,17 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
 
     Open sequences are kept in order of the room they have left. The search
     starts at the least sufficient room and moves to the next larger one until
-    no source or cluster bit of the sequence conflicts.
+    no source or cluster bit of the sequence conflicts. A source of None
+    conflicts with nothing.
     """
-    source_bits = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
+    source_bits = {s: 1 << i for i, s in enumerate(dict.fromkeys(s for s in sources if s is not None))}
     cluster_bits = {c: 1 << i for i, c in enumerate(c for c, n in Counter(clusters).items() if n > 1)}
     by_room: list[tuple[int, int]] = []
     held_sources: list[int] = []
     held_clusters: list[int] = []
     out = []
     for length, source, cluster in zip(lengths, sources, clusters):
-        s, c = source_bits[source], cluster_bits.get(cluster, 0)
+        s, c = source_bits.get(source, 0), cluster_bits.get(cluster, 0)
         at = bisect_left(by_room, (length, -1))
         while at < len(by_room) and (held_sources[by_room[at][1]] & s or held_clusters[by_room[at][1]] & c):
             at += 1
@@ -82,7 +82,8 @@ def pack(items: DataFrame, capacity: int, pieces_per_shard: int = PIECES_PER_SHA
 
     def pack_shard(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], kind="stable")
-        chosen = best_fit(pdf["length"].tolist(), pdf["source"].tolist(), pdf["cluster"].tolist(), capacity)
+        sources = [s if isinstance(s, str) else None for s in pdf["source"]]
+        chosen = best_fit(pdf["length"].tolist(), sources, pdf["cluster"].tolist(), capacity)
         pdf["sequence_id"] = pdf["shard"] * (1 << 32) + pd.Series(chosen, index=pdf.index)
         pdf["offset"] = pdf.groupby("sequence_id")["length"].cumsum() - pdf["length"]
         return pdf.drop(columns="shard")

@@ -214,7 +214,8 @@ def test_packing_keeps_texts_whole_and_apart(docs, none):
         total[r["sequence_id"]] += r["length"]
         sources[r["sequence_id"], r["source"]] += 1
         clusters[r["sequence_id"], r["cluster"]] += 1
-    assert max(total.values()) <= capacity and max(sources.values()) == 1 and max(clusters.values()) == 1
+    assert max(total.values()) <= capacity and max(clusters.values()) == 1
+    assert max(n for (_, source), n in sources.items() if source is not None) == 1
     lengths = Counter()
     for r in got:
         lengths[r["doc_id"]] += r["length"]
@@ -228,6 +229,43 @@ def test_best_fit_takes_the_tightest_compatible_sequence():
     assert packing.best_fit([7, 5, 3], ["a", "b", "c"], [1, 2, 3], 10) == [0, 1, 0]
 
 
+def test_best_fit_agrees_with_a_search_over_all_sequences():
+    rng = random.Random(7)
+    for _ in range(40):
+        items = [(rng.randint(0, 60), rng.choice(["a", "b", "c", None, None]), rng.randint(0, 30)) for _ in range(60)]
+        held, expected = [], []
+        for length, source, cluster in items:
+            fits = [(100 - sum(x[0] for x in h), i) for i, h in enumerate(held) if 100 - sum(x[0] for x in h) >= length
+                    and not any(cluster == x[2] or source is not None and source == x[1] for x in h)]
+            chosen = min(fits)[1] if fits else len(held)
+            held += [] if fits else [[]]
+            held[chosen].append((length, source, cluster))
+            expected.append(chosen)
+        assert packing.best_fit(*map(list, zip(*items)), 100) == expected
+
+
+def test_texts_without_a_source_share_sequences(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", None) for i in range(300)], "doc_id long, text string, source string")
+    assert packing.pack_documents(rows).select("sequence_id").distinct().count() == 1
+
+
+def test_ordinary_and_missing_archives_are_read(spark, tmp_path):
+    warc.register(spark)
+    row = dict.fromkeys(warc.FIELDS)
+    records = [warc.record_bytes(row | {"record_id": str(i), "record_type": ["response", "revisit"][i % 2], "payload": b"x\r\n\r\n" * i}) for i in range(6)]
+    assert sum(b"WARC-Profile: http" in r for r in records) == 3
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    read = spark.read.format("warc").load(str(tmp_path))
+    assert Counter((r["record_id"], bytes(r["payload"])) for r in read.collect()) == {(str(i), b"x\r\n\r\n" * i): 2 for i in range(6)}
+    assert read.where("record_type = 'revisit'").count() == 6
+    none = spark.createDataFrame([], "page_id long, url string, html string")
+    warc.archive_records(none).write.format("warc").mode("append").save(str(tmp_path / "none"))
+    assert spark.read.format("warc").load(str(tmp_path / "none")).count() == 0
+    with pytest.raises(ValueError, match="use a local path"):
+        warc.located("s3a://bucket/archives")
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>" + "é" * 600 + "</p>"
     rows = [(1, "http://a", long), (5, "http://b", long), (3, None, long), (4, "http://c", "short"), (6, "http://d", "short"),
