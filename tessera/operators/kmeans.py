@@ -35,7 +35,7 @@ from tessera.operators.partials import collect_bounded, stack_vectors, sum_parti
 from tessera.session import path_exists
 
 
-def _dist2_left_to_right(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """(rows × k) squared distances, summing coordinates in order."""
     out = np.zeros((x.shape[0], centres.shape[0]))
     for j in range(centres.shape[0]):
@@ -52,7 +52,7 @@ def _step_fn(centres: np.ndarray, vector: str):
 
     def per_batch(batch: pa.RecordBatch) -> np.ndarray:
         x = stack_vectors(batch, vector, d)
-        d2 = _dist2_left_to_right(x, centres)
+        d2 = squared_distances(x, centres)
         nearest = np.argmin(d2, axis=1)  # first minimum: ties go to the lower cluster
         best = d2[np.arange(len(x)), nearest]
         counts = np.bincount(nearest, minlength=k).astype(float)
