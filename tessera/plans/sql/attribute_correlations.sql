@@ -1,381 +1,6 @@
 -- Pearson correlation of every pair of record attributes over the complete records
-WITH used AS (SELECT * FROM bank_records WHERE c0 IS NOT NULL AND c1 IS NOT NULL AND c2 IS NOT NULL AND c3 IS NOT NULL AND c4 IS NOT NULL AND c5 IS NOT NULL AND c6 IS NOT NULL AND c7 IS NOT NULL AND c8 IS NOT NULL AND c9 IS NOT NULL AND c10 IS NOT NULL AND c11 IS NOT NULL AND c12 IS NOT NULL AND c13 IS NOT NULL AND c14 IS NOT NULL AND c15 IS NOT NULL AND c16 IS NOT NULL AND c17 IS NOT NULL AND c18 IS NOT NULL AND c19 IS NOT NULL)
-SELECT 'c0' AS column_a, 'c1' AS column_b, count(*) AS n_rows, corr(c1, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c2' AS column_b, count(*) AS n_rows, corr(c2, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c3' AS column_b, count(*) AS n_rows, corr(c3, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c4' AS column_b, count(*) AS n_rows, corr(c4, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c5' AS column_b, count(*) AS n_rows, corr(c5, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c0' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c0) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c2' AS column_b, count(*) AS n_rows, corr(c2, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c3' AS column_b, count(*) AS n_rows, corr(c3, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c4' AS column_b, count(*) AS n_rows, corr(c4, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c5' AS column_b, count(*) AS n_rows, corr(c5, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c1' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c1) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c3' AS column_b, count(*) AS n_rows, corr(c3, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c4' AS column_b, count(*) AS n_rows, corr(c4, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c5' AS column_b, count(*) AS n_rows, corr(c5, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c2' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c2) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c4' AS column_b, count(*) AS n_rows, corr(c4, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c5' AS column_b, count(*) AS n_rows, corr(c5, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c3' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c3) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c5' AS column_b, count(*) AS n_rows, corr(c5, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c4' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c4) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c6' AS column_b, count(*) AS n_rows, corr(c6, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c5' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c5) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c7' AS column_b, count(*) AS n_rows, corr(c7, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c6' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c6) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c8' AS column_b, count(*) AS n_rows, corr(c8, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c7' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c7) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c9' AS column_b, count(*) AS n_rows, corr(c9, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c8' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c8) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c10' AS column_b, count(*) AS n_rows, corr(c10, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c9' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c9) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c11' AS column_b, count(*) AS n_rows, corr(c11, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c10' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c10) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c12' AS column_b, count(*) AS n_rows, corr(c12, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c11' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c11) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c13' AS column_b, count(*) AS n_rows, corr(c13, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c12' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c12) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c14' AS column_b, count(*) AS n_rows, corr(c14, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c13' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c13) AS correlation FROM used
-UNION ALL
-SELECT 'c14' AS column_a, 'c15' AS column_b, count(*) AS n_rows, corr(c15, c14) AS correlation FROM used
-UNION ALL
-SELECT 'c14' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c14) AS correlation FROM used
-UNION ALL
-SELECT 'c14' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c14) AS correlation FROM used
-UNION ALL
-SELECT 'c14' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c14) AS correlation FROM used
-UNION ALL
-SELECT 'c14' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c14) AS correlation FROM used
-UNION ALL
-SELECT 'c15' AS column_a, 'c16' AS column_b, count(*) AS n_rows, corr(c16, c15) AS correlation FROM used
-UNION ALL
-SELECT 'c15' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c15) AS correlation FROM used
-UNION ALL
-SELECT 'c15' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c15) AS correlation FROM used
-UNION ALL
-SELECT 'c15' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c15) AS correlation FROM used
-UNION ALL
-SELECT 'c16' AS column_a, 'c17' AS column_b, count(*) AS n_rows, corr(c17, c16) AS correlation FROM used
-UNION ALL
-SELECT 'c16' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c16) AS correlation FROM used
-UNION ALL
-SELECT 'c16' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c16) AS correlation FROM used
-UNION ALL
-SELECT 'c17' AS column_a, 'c18' AS column_b, count(*) AS n_rows, corr(c18, c17) AS correlation FROM used
-UNION ALL
-SELECT 'c17' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c17) AS correlation FROM used
-UNION ALL
-SELECT 'c18' AS column_a, 'c19' AS column_b, count(*) AS n_rows, corr(c19, c18) AS correlation FROM used
+WITH v AS (UNPIVOT (SELECT * EXCLUDE (label_code) FROM bank_records) ON COLUMNS('^c[0-9]+$') INTO NAME name VALUE value),
+complete AS (SELECT row_id FROM v GROUP BY row_id HAVING count(*) = 20),
+used AS (SELECT row_id, name, CAST(substr(name, 2) AS INTEGER) AS i, value FROM v SEMI JOIN complete USING (row_id))
+SELECT a.name AS column_a, b.name AS column_b, count(*) AS n_rows, corr(b.value, a.value) AS correlation
+FROM used a JOIN used b ON a.row_id = b.row_id AND a.i < b.i GROUP BY ALL
