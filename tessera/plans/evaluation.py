@@ -74,3 +74,31 @@ def model_drift_by_month_job(spark: SparkSession, root: str) -> DataFrame:
 
     return agg.select("model_name", "month_start", "n_rows", "n_skipped", rate("n_correct").alias("accuracy"),
                       rate("n_pred1").alias("predicted_class1_share"), rate("n_label1").alias("true_class1_share"))
+
+
+def compared_models(pairs: DataFrame) -> DataFrame:
+    """How every two models fare on the records that both have scored; each model's latest scoring of a record counts.
+
+    Records are first counted by which models scored them and which were right.
+    Pairs of models are then formed per such pattern, not per record.
+    """
+    latest = pairs.where("label is not null and prediction is not null").groupBy("row_id", "model_name").agg(
+        F.max(F.struct("scored_at", "pair_id", (F.col("prediction") == F.col("label")).alias("right"))).alias("last"))
+    patterns = latest.groupBy("row_id").agg(
+        F.sort_array(F.collect_list(F.struct("model_name", "last.right"))).alias("models")).groupBy("models").agg(F.count("*").alias("n"))
+    both = patterns.select("n", "models", F.posexplode("models").alias("at", "a")).select(
+        "n", "a", F.explode(F.expr("slice(models, at + 2, size(models))")).alias("b"))
+    a, b, n = F.col("a.right"), F.col("b.right"), F.col("n")
+    total = lambda condition: F.sum(F.when(condition, n).otherwise(0))
+    counts = both.groupBy(F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b")).agg(
+        F.sum("n").alias("n_common"), total(a & b).alias("both_right"), total(a & ~b).alias("only_a_right"),
+        total(~a & b).alias("only_b_right"), total(~a & ~b).alias("both_wrong"))
+    only_a, only_b = F.col("only_a_right"), F.col("only_b_right")
+    return counts.select("*", ((F.col("both_right") + only_a) / F.col("n_common")).alias("accuracy_a"),
+                         ((F.col("both_right") + only_b) / F.col("n_common")).alias("accuracy_b"),
+                         F.try_divide(only_a - only_b, F.sqrt(only_a + only_b)).alias("z"))
+
+
+def compare_models_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether one model should replace another: McNemar's z for every two models on the records both have scored."""
+    return compared_models(scored_pairs(spark, root))
