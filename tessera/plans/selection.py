@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.labels import is_binary_code, label_binary
-from tessera.functions.numbers import parse_number
 from tessera.functions.presets import FEATURE_COLUMNS, SPLIT_SEED, field_positions
 from tessera.functions.split import split_u
 from tessera.functions.vectors import dot
@@ -23,7 +22,7 @@ from tessera.operators.shared_fits import GroupedFit, fit_together, logistic_los
 from tessera.operators.silhouette import silhouettes
 from tessera.plans.records import rounded_kmeans_vectors
 from tessera.session import keep, materialize, release, run_folder
-from tessera.sources.lines import MIN_FIELDS, field, with_fields
+from tessera.sources.lines import MIN_FIELDS, field, number, valid_for, with_fields
 from tessera.sources.tables import landed_lines, records, save_mode
 
 MAX_MONTHS = 1200
@@ -42,11 +41,12 @@ def monthly_examples(lines: DataFrame) -> DataFrame:
     names = [f"x{p}" for p in field_positions("logreg")]
     # days since the epoch, so that the session's time zone plays no part
     day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
-    parsed = with_fields(lines).where((F.col("n_fields") >= MIN_FIELDS) & is_binary_code(field(fields, 20))).select(
+    usable = (F.col("n_fields") >= MIN_FIELDS) & is_binary_code(field(fields, 20)) & valid_for(field_positions("logreg"))
+    parsed = with_fields(lines).where(usable).select(
         "file_name", "line_no", (F.year(day) * 12 + F.month(day) - 1).alias("month_no"),
         label_binary(field(fields, 20)).alias("label"),
-        *[parse_number(field(fields, p)).alias(name) for p, name in zip(field_positions("logreg"), names)])
-    return complete_rows(parsed, names).distinct().select("month_no", "label", F.array(*names).alias("x"))
+        *[number(p).alias(name) for p, name in zip(field_positions("logreg"), names)])
+    return parsed.distinct().select("month_no", "label", F.array(*names).alias("x"))
 
 
 def backtest_by_month(examples: DataFrame) -> list[tuple]:

@@ -40,6 +40,15 @@ def test_strict_number_parsing(spark, text, value):
     assert got == value
 
 
+def test_fields_of_a_line_are_parsed_by_the_same_rule(spark):
+    # field texts made up for the test; the first line holds plain numbers only
+    lines = [["1", " 2\t", "-.5", "1e3", "", "1.2.3", "e5", "--1"], ["1", "1d", "0x1p3", "NaN", "2\r", "Infinity", "１", "7"]]
+    df = L.with_fields(spark.createDataFrame([(",".join(x + ["0"] * 12 + ["20\r"]),) for x in lines], "value string"))
+    assert [r.numbers[:8] for r in df.collect()] == [[1.0, 2.0, -0.5, 1000.0, None, None, None, None],
+                                                     [1.0, None, None, None, None, None, None, 7.0]]
+    assert [r.v for r in df.select(L.valid_for([0, 7]).alias("v")).collect()] == [False, True]
+
+
 def test_split_fields_keeps_empty_fields(spark):
     df = spark.createDataFrame([("a,,b,",), ("",), (",",)], "value string")
     rows = L.with_fields(df).select("n_fields").collect()
