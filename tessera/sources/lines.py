@@ -153,12 +153,17 @@ def invalid_view(parsed: DataFrame, preset: str) -> DataFrame:
 
 def preset_lines(lines: DataFrame, preset: str) -> DataFrame:
     """Distinct lines valid for a preset: file_name, line_no, loaded_at, x (array), label_code."""
-    return preset_view(parsed_lines(lines), preset)
+    valid = with_fields(distinct_lines(lines)).where((F.col("n_fields") >= MIN_FIELDS) & valid_for_preset(preset))
+    return valid.select("file_name", "line_no", "loaded_at", F.array(*[number(p) for p in field_positions(preset)]).alias("x"),
+                        field(F.col("fields"), 20).alias("label_code"))
 
 
 def invalid_lines(lines: DataFrame, preset: str) -> DataFrame:
     """Distinct lines that fail a preset's validation, with the reason."""
-    return invalid_view(parsed_lines(lines), preset)
+    reason = (F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short"))
+              .when(~valid_for_preset(preset), F.lit(f"not numeric for {preset}")))
+    return (with_fields(distinct_lines(lines)).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("file_name", "line_no", "loaded_at", "value", "n_fields", "reason"))
 
 
 def summary_by_file(lines: DataFrame) -> DataFrame:
