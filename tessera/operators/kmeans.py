kmeans_assign: compute nearest centres before rows are exploded

Symptom: assigning 1 million records to three centre sets took 3011 JVM CPU seconds per input GB, nearly all in one stage that only scans and writes.
Evidence: all distances stood inside the explode, which Spark compiles into one method of 47,282 bytes; the JVM leaves methods above 8,000 bytes interpreted, and every difference was computed twice.
Fix: the nearest centre of each set is a projected column first, where Spark computes repeated terms once and splits the code; the explode only pairs set names with these columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 761 -> 175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 65 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4366 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 207 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 802 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 66 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -337,14 +337,17 @@ def assign_all_sets(vectors: DataFrame, sets: dict, vector: str = "v") -> DataFr
 
     Each row carries one (set_name, nearest) struct per set in an array, which
     is exploded, so the vectors are scanned once however many sets there are.
+    The nearest centres are columns of their own before that: a projection
+    computes a repeated term once and splits its code into small methods,
+    which an explode does not.
     """
-    per_set = []
-    for name, centres in sets.items():
+    other = vectors.columns
+    nearest, per_set = [], []
+    for i, (name, centres) in enumerate(sets.items()):
         xs = element_columns(vector, centres.shape[1])
-        near = nearest_centre(xs, [list(c) for c in centres])
-        per_set.append(F.struct(F.lit(name).alias("set_name"), near.alias("near")))
-    other = [c for c in vectors.columns]
-    exploded = vectors.select(*other, F.explode(F.array(*per_set)).alias("__s"))
+        nearest.append(nearest_centre(xs, [list(c) for c in centres]).alias(f"__near_{i}"))
+        per_set.append(F.struct(F.lit(name).alias("set_name"), F.col(f"__near_{i}").alias("near")))
+    exploded = vectors.select(*other, *nearest).select(*other, F.explode(F.array(*per_set)).alias("__s"))
     return exploded.select(
         F.col("__s.set_name").alias("set_name"), *other,
         F.col("__s.near.cluster").cast("int").alias("cluster"),

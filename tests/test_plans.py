@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from tessera.operators import kmeans as K
 from tessera.plans import evaluation as ev
 from tessera.plans import records as rc
 from tessera.plans import scoring as sc
@@ -38,6 +40,13 @@ def test_scoring_pushes_null_filters_into_the_scan(spark):
     assert "PushedFilters: [IsNotNull(c0)" in text
 
 
+def test_distances_are_computed_before_rows_are_exploded(spark):
+    vec = spark.createDataFrame([(1, [0.0, 1.0])], "row_id int, v array<double>")
+    text = plan_text(K.assign_all_sets(vec, {"a": np.eye(2), "b": np.ones((1, 2))}))
+    explode = next(line for line in text.splitlines() if "Generate explode" in line)
+    assert " * " in text and " * " not in explode
+
+
 def test_landed_line_parse_has_one_shuffle(spark):
     text = plan_text(L.parsed_lines(landed_lines(spark, sf_dir("sf0.001"))))
     assert text.count("Exchange hashpartitioning") == 1

@@ -169,6 +169,21 @@ def test_kmeans_distance_tie_goes_to_lower_cluster(spark):
     assert K.lloyd_step(vec, centres).counts.tolist() == [1, 0]
 
 
+def test_kmeans_sets_assign_repeated_missing_and_odd_values(spark):
+    nan = float("nan")
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [5.0, 4.0]), (3, [None, 0.0]), (4, None), (5, [nan, 0.0])]
+    vec = spark.createDataFrame(rows, "row_id int, v array<double>")
+    sets = {"one": np.array([[1.0, 1.0]]), "two": np.array([[0.0, 0.0], [2.0, 0.0], [5.0, 1.0]])}
+    out = K.assign_all_sets(vec, sets)
+    got = sorted(str((r.set_name, r.row_id, r.cluster, r.dist2, r.distance)) for r in out.collect())
+    assert got == sorted(str(r) for r in [
+        ("one", 1, 0, 1.0, 1.0), ("one", 1, 0, 1.0, 1.0), ("one", None, 0, 25.0, 5.0),
+        ("one", 3, 0, None, None), ("one", 4, 0, None, None), ("one", 5, 0, nan, nan),
+        ("two", 1, 0, 1.0, 1.0), ("two", 1, 0, 1.0, 1.0), ("two", None, 2, 9.0, 3.0),
+        ("two", 3, 0, None, None), ("two", 4, 0, None, None), ("two", 5, 0, nan, nan)])
+    assert K.assign_all_sets(vec.where("row_id > 5"), sets).count() == 0
+
+
 def test_kmeans_empty_cluster_keeps_its_centre(spark):
     vec = spark.createDataFrame([([0.0],), ([1.0],)], "v array<double>")
     res = K.lloyd(vec, np.array([[0.5], [100.0]]), max_iter=5)
