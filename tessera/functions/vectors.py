kmeans_distance: compare distances to the centres as plain numbers

Symptom: the distances of 1 million records to the nearest centre of three sets took 1158 JVM CPU seconds per input GB, nearly all in the stage that scans and writes.
Evidence: the nearest centre was the least of one struct per centre; their code shared one method for all sets, 16,666 bytes long, and the JVM leaves methods above 8,000 bytes interpreted.
Fix: the distances form an array; its least entry is the distance, and the first position of that entry is the cluster. The largest method is now 5,803 bytes. It still grows with the models: three sets of ten centres, or ten sets of three, make it about 10,500 and 10,300 bytes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 857 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 70 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4308 -> 441 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 212 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 840 -> 192 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 70 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -45,12 +45,14 @@ def squared_distance(features: Sequence, centre: Sequence[float]) -> Column:
 def nearest_centre(features: Sequence, centres: Sequence[Sequence[float]]) -> Column:
     """Struct(dist2, cluster) of the nearest centre; ties go to the lower cluster.
 
-    Structs compare field by field, so the least (dist2, cluster) pair is the
-    nearest centre with the lowest index among exact ties.
+    The distances form an array of plain numbers. Its least entry is the
+    distance, and the first position of that entry is the cluster. A vector
+    with a missing coordinate has no distance and falls to cluster 0.
     """
-    pairs = [F.struct(squared_distance(features, c).alias("dist2"), F.lit(j).alias("cluster"))
-             for j, c in enumerate(centres)]
-    return pairs[0] if len(pairs) == 1 else F.least(*pairs)
+    distances = F.array(*[squared_distance(features, c) for c in centres])
+    least = F.array_min(distances)
+    cluster = F.coalesce(F.array_position(distances, least) - F.lit(1), F.lit(0)).cast("int")
+    return F.struct(least.alias("dist2"), cluster.alias("cluster"))
 
 
 def round_half_up_2(value) -> Column:

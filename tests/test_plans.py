@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
@@ -47,6 +49,15 @@ def test_distances_are_computed_before_rows_are_exploded(spark):
     assert " * " in text and " * " not in explode
 
 
+def test_nearest_centre_code_is_small_enough_to_be_compiled(spark, capsys):
+    # the JVM interprets methods of more than 8000 bytes instead of compiling them
+    vec = spark.createDataFrame([(1, [0.0] * 16)], "row_id int, v array<double>")
+    sets = {"a": np.arange(80.0).reshape(5, 16), "b": np.arange(80.0).reshape(5, 16) / 2}
+    K.assign_all_sets(vec, sets).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert sizes and all(0 < n <= 8000 for n in sizes)
+
+
 def test_landed_line_parse_has_one_shuffle(spark):
     text = plan_text(L.parsed_lines(landed_lines(spark, sf_dir("sf0.001"))))
     assert text.count("Exchange hashpartitioning") == 1
